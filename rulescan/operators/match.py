@@ -16,9 +16,14 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rulescan.functions.patterns import LENGTH_MARK
+
 MAX_BROADCAST_RULES = 20_000
 
 
@@ -58,6 +63,7 @@ def join_rules(
     how: str = "inner",
     line_col: str = "line",
     max_broadcast_rules: int = MAX_BROADCAST_RULES,
+    spread_input: bool = True,
 ) -> DataFrame:
     """Every (line row, rule) where the rule matches; with ``how='left'`` lines
     without a hit are kept once with a null ``rule_id``.
@@ -69,7 +75,8 @@ def join_rules(
         F.col("rule_id").alias("rule_id"), F.col("regex").alias("_regex"), F.col("lit").alias("_lit")
     )
     slices = _rule_slices(rule_cols, max_broadcast_rules)
-    lines = spread(lines)
+    if spread_input:
+        lines = spread(lines)
     line_c = F.col(line_col)
     if how == "inner" or len(slices) == 1:
         parts = []
@@ -83,7 +90,7 @@ def join_rules(
     # Left join over several slices: inner joins unioned, plus the lines that hit
     # nothing in any slice.
     hits = join_rules(lines, rules, how="inner", line_col=line_col,
-                      max_broadcast_rules=max_broadcast_rules)
+                      max_broadcast_rules=max_broadcast_rules, spread_input=False)
     key_cols = [c for c in lines.columns]
     missing = lines.join(hits.select(*key_cols).distinct(), key_cols, "left_anti")
     return hits.unionByName(missing.withColumn("rule_id", F.lit(None).cast("int")))
@@ -119,28 +126,49 @@ def contains_rule(lines: DataFrame, pattern: str, line_col: str = "line",
     return F.coalesce(F.col(line_col).rlike(flags_prefix + pattern), F.lit(False))
 
 
-def match_events(pairs_with_line: DataFrame, rules: DataFrame, line_col: str = "line") -> DataFrame:
-    """One row per (pair, end_offset): every position right after which some
-    match of the rule ends, counting from 1, from any start.
+@F.pandas_udf("array<int>")
+def _running_sums(lengths: pd.Series) -> pd.Series:
+    """Running totals of each array (the end offset after every piece)."""
+    return lengths.map(lambda a: None if a is None else np.cumsum(a, dtype=np.int64).astype(np.int32))
+
 
-    Works only on pairs that already match (so the cost is paid where there is
-    a hit). For an end ``e`` on a line of length ``n`` the test is the rule
-    followed by a look-ahead that exactly ``n - e`` characters remain; Java's
-    backtracking then tries every start and every way to match. Offsets are in
-    the unit of the line column (code points, or bytes on byte-mode lines).
+def event_ends(line: Column, regex: Column, lookbehind: Column) -> Column:
+    """Ascending offsets (from 1) right after which some match of the rule ends.
+
+    The line is split at every position preceded by a match of the rule: a
+    look-behind ``(?<=R)`` holds at position e exactly when some match of R,
+    from any start, ends at e, and Java tries every start and every way to
+    match before it gives up. The piece lengths then add up to the offsets.
+    ``lookbehind`` is the rule in its look-behind form (``lookbehind_template``,
+    bounded by the line length); where it is null, every offset is probed
+    with a look-ahead that pins the match end instead (slower, same result).
     """
-    r = rules.select("rule_id", F.col("regex").alias("_regex"))
-    joined = pairs_with_line.join(F.broadcast(r), "rule_id")
-    line = F.col(line_col)
     n = F.length(line)
+    bounded = F.regexp_replace(lookbehind, LENGTH_MARK, n.cast("string"))
+    pieces = F.split(line, F.concat(F.lit("(?<="), bounded, F.lit(")")), -1)
+    lengths = F.transform(F.slice(pieces, 1, F.size(pieces) - 1), lambda s: F.length(s))
+    by_split = _running_sums(lengths)
 
     def ends_here(e: Column) -> Column:
-        probe = F.concat(
-            F.lit("(?:"), F.col("_regex"), F.lit(")(?=[\\s\\S]{"), (n - e).cast("string"), F.lit("}\\z)")
-        )
+        probe = F.concat(F.lit("(?:"), regex, F.lit(")(?=[\\s\\S]{"), (n - e).cast("string"), F.lit("}\\z)"))
         return F.regexp_like(line, probe)
 
-    offsets = F.when(n >= 1, F.filter(F.sequence(F.lit(1), n), ends_here)).otherwise(
+    by_probe = F.when(n >= 1, F.filter(F.sequence(F.lit(1), n), ends_here)).otherwise(
         F.array().cast("array<int>")
     )
-    return joined.select(*[c for c in pairs_with_line.columns], F.explode(offsets).alias("end_offset")).drop("_regex")
+    return F.when(lookbehind.isNotNull(), by_split).otherwise(by_probe)
+
+
+def match_events(pairs_with_line: DataFrame, rules: DataFrame, line_col: str = "line") -> DataFrame:
+    """One row per (pair, end_offset): every position right after which some
+    match of the rule ends, counting from 1, from any start.
+
+    Works only on pairs that already match, so the cost is paid where there
+    is a hit. Offsets are in the unit of the line column (code points, or
+    bytes on byte-mode lines). Rules that match the empty string must be
+    refused before (``reject_empty_matchers``).
+    """
+    r = rules.select("rule_id", F.col("regex").alias("_regex"), F.col("lookbehind").alias("_lb"))
+    joined = pairs_with_line.join(F.broadcast(r), "rule_id")
+    ends = event_ends(F.col(line_col), F.col("_regex"), F.col("_lb"))
+    return joined.select(*pairs_with_line.columns, F.explode(ends).alias("end_offset")).drop("_regex", "_lb")

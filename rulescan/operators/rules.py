@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from rulescan.functions.columns import as_byte_chars, cut_at_cr
 from rulescan.functions.patterns import (
+    LENGTH_MARK,
     BasicDialectError,
     basic_to_java,
     is_unsafe,
+    lookbehind_template,
     required_literal,
 )
 
@@ -47,6 +49,11 @@ def _literal_udf(patterns: pd.Series) -> pd.Series:
     return patterns.map(lambda p: None if p is None else required_literal(p))
 
 
+@F.pandas_udf("string")
+def _lookbehind_udf(patterns: pd.Series) -> pd.Series:
+    return patterns.map(lambda p: None if p is None else lookbehind_template(p))
+
+
 @F.pandas_udf("string")
 def _basic_udf(patterns: pd.Series) -> pd.Series:
     def one(p):
@@ -251,6 +258,7 @@ def prepared_rules(
     on_bad_rule: str = "skip",
     dialect: str = "java",
     pattern_cut: str = "cr",
+    checks: str = "standard",
 ) -> tuple[DataFrame, DataFrame]:
     """Rules ready to match, and the rules refused.
 
@@ -265,7 +273,11 @@ def prepared_rules(
     basic dialect; ``reject_empty_matchers`` also refuses rules that match the
     empty string (needed when every match end is reported); ``pattern_cut``
     'cr' cuts at the first CR, 'cr_nul' also at the first NUL, 'none' keeps the
-    line whole.
+    line whole; ``checks`` 'standard' refuses empty, over-long, bad and unsafe
+    rules, 'syntax' only bad and unsafe ones (an empty rule then matches every
+    line). ``accepted`` also carries ``lookbehind``, the rule in the form that
+    ``match_events`` splits lines with (null when Java cannot hold it in a
+    look-behind).
     """
     df = rule_lines.filter(F.col("rule_set") == rule_set)
     raw = F.col("pattern")
@@ -282,14 +294,26 @@ def prepared_rules(
         rules = rules.withColumn("rule_id", (F.col("rule_pos") + F.lit(id_base)).cast("int"))
 
     if dialect == "basic":
-        java = _basic_udf(F.col("pattern"))
+        # Over bytes, every byte of the rule is one literal of the dialect.
+        text = as_byte_chars(F.col("pattern")) if unit == "byte" else F.col("pattern")
+        java = _basic_udf(text)
+        # A translation that still repeats a group holding | or a quantifier
+        # would recurse once per repeat in Java's engine and can overflow the
+        # stack on a long line, which ends the executor; it is refused.
         rules = rules.withColumn("java", java).withColumn(
             "reason",
-            F.when(F.length("pattern") == 0, F.lit("empty")).when(
-                F.col("java").isNull(), F.lit("bad_pattern")
-            ),
+            F.when(F.length("pattern") == 0, F.lit("empty"))
+            .when(F.col("java").isNull(), F.lit("bad_pattern"))
+            .when(_unsafe_udf(F.col("java")), F.lit("unsafe")),
         )
         source = F.col("java")
+    elif checks == "syntax":
+        p = F.col("pattern")
+        rules = rules.withColumn(
+            "reason",
+            F.when(~java_compiles(p), F.lit("bad_pattern")).when(_unsafe_udf(p), F.lit("unsafe")),
+        )
+        source = p
     else:
         rules = checked_rules(rules).drop("status")
         source = F.col("pattern")
@@ -300,14 +324,20 @@ def prepared_rules(
                 F.regexp_like(F.lit(""), source), F.lit("matches_empty")
             ),
         )
-    body = as_byte_chars(source) if unit == "byte" else source
+    body = as_byte_chars(source) if unit == "byte" and dialect != "basic" else source
     if dialect == "basic":
         # The translation already fixes every line-terminator question.
         regex = body
     else:
         regex = F.concat(F.lit(FLAG_PREFIX[flags]), body)
     rules = rules.withColumn("regex", regex).withColumn("lit", _literal_udf(body))
-    accepted = rules.filter(F.col("reason").isNull()).select("rule_id", "pattern", "regex", "lit")
+    lookbehind = _lookbehind_udf(F.col("regex"))
+    # A look-behind needs a bounded pattern; try it with a large bound.
+    sample = F.concat(F.lit("(?<="), F.regexp_replace(lookbehind, LENGTH_MARK, "1000000"), F.lit(")"))
+    rules = rules.withColumn("lookbehind", F.when(java_compiles(sample), lookbehind))
+    accepted = rules.filter(F.col("reason").isNull()).select(
+        "rule_id", "pattern", "regex", "lit", "lookbehind"
+    )
     rejected = rules.filter(F.col("reason").isNotNull()).select("rule_id", "pattern", "reason")
     if on_bad_rule == "fail":
         bad = rejected.limit(5).collect()

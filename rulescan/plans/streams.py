@@ -1,0 +1,5 @@
+"""Streaming queries, re-exported beside the batch queries."""
+
+from rulescan.streaming.jobs import stream_hit_lists, stream_match_job, stream_rule_counts
+
+__all__ = ["stream_match_job", "stream_rule_counts", "stream_hit_lists"]
