@@ -6,6 +6,12 @@ number rows inside each range, and add the running total of the ranges before
 it, taken from a table with one row per (range, group). Only that small
 table is ordered as a whole; no group, however large, has to pass through one
 task.
+
+Range bounds come from a sample, so two evaluations of the same range
+partitioning may cut at different keys. The partitioned rows are therefore
+checkpointed once (to the shared checkpoint folder) and both the in-range
+numbering and the range totals read that one copy. Callers pass narrow rows
+(keys, order columns and a weight), never text.
 """
 
 from __future__ import annotations
@@ -13,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rulescan.session import shared_folder
+
 
 def _partitions(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -35,9 +43,10 @@ def exclusive_running_sum(
     n = num_partitions or _partitions(df)
     w = weight if weight is not None else F.lit(1)
     keys = [*group_cols, *order_cols]
+    shared_folder(df.sparkSession)
     ranged = df.withColumn("_w", w.cast("long")).repartitionByRange(n, *keys).withColumn(
         "_part", F.spark_partition_id()
-    )
+    ).checkpoint(eager=True)
     inside = (
         Window.partitionBy("_part", *group_cols)
         .orderBy(*order_cols)
