@@ -21,6 +21,7 @@ import pandas as pd
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rulescan.functions.patterns import LENGTH_MARK
 
@@ -126,7 +127,7 @@ def contains_rule(lines: DataFrame, pattern: str, line_col: str = "line",
     return F.coalesce(F.col(line_col).rlike(flags_prefix + pattern), F.lit(False))
 
 
-@F.pandas_udf("array<int>")
+@F.pandas_udf(T.ArrayType(T.IntegerType()))
 def _running_sums(lengths: pd.Series) -> pd.Series:
     """Running totals of each array (the end offset after every piece)."""
     return lengths.map(lambda a: None if a is None else np.cumsum(a, dtype=np.int64).astype(np.int32))

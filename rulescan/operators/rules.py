@@ -12,6 +12,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rulescan.functions.columns import as_byte_chars, cut_at_cr
 from rulescan.functions.patterns import (
@@ -39,22 +40,22 @@ class RuleError(ValueError):
     """Raised when a run must not start because of its rules."""
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(T.BooleanType())
 def _unsafe_udf(patterns: pd.Series) -> pd.Series:
     return patterns.map(lambda p: None if p is None else is_unsafe(p))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _literal_udf(patterns: pd.Series) -> pd.Series:
     return patterns.map(lambda p: None if p is None else required_literal(p))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _lookbehind_udf(patterns: pd.Series) -> pd.Series:
     return patterns.map(lambda p: None if p is None else lookbehind_template(p))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _basic_udf(patterns: pd.Series) -> pd.Series:
     def one(p):
         if p is None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rulescan.functions.columns import (
     apply_newline_policy,
@@ -502,12 +503,12 @@ def normalized_diff_runs(spark: SparkSession, folder: str, run_a: str = "cpu_t4_
 
 # ----------------------------------------------------------------- metrics
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fixed2(x: pd.Series) -> pd.Series:
     return x.map(lambda v: None if v is None or pd.isna(v) else "%.2f" % v)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _fixed4(x: pd.Series) -> pd.Series:
     return x.map(lambda v: None if v is None or pd.isna(v) else "%.4f" % v)
 
