@@ -170,6 +170,8 @@ def match_events(pairs_with_line: DataFrame, rules: DataFrame, line_col: str = "
     refused before (``reject_empty_matchers``).
     """
     r = rules.select("rule_id", F.col("regex").alias("_regex"), F.col("lookbehind").alias("_lb"))
-    joined = pairs_with_line.join(F.broadcast(r), "rule_id")
+    if r.count() <= MAX_BROADCAST_RULES:
+        r = F.broadcast(r)
+    joined = pairs_with_line.join(r, "rule_id")
     ends = event_ends(F.col(line_col), F.col("_regex"), F.col("_lb"))
     return joined.select(*pairs_with_line.columns, F.explode(ends).alias("end_offset")).drop("_regex", "_lb")

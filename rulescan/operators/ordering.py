@@ -56,8 +56,9 @@ def exclusive_running_sum(
     totals = ranged.groupBy("_part", *group_cols).agg(F.sum("_w").alias("_tot"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.withColumn("_off", F.coalesce(F.sum("_tot").over(before), F.lit(0))).drop("_tot")
-    # One row per (range, group) that meets in a range: at most ranges + groups.
-    joined = local.join(F.broadcast(offsets), ["_part", *group_cols])
+    # One row per (range, group) that meets in a range: at most ranges + groups,
+    # so the planner broadcasts it when the groups are few.
+    joined = local.join(offsets, ["_part", *group_cols])
     return joined.withColumn(out, (F.col("_local") + F.col("_off")).cast("long")).drop(
         "_w", "_part", "_local", "_off"
     )
@@ -82,6 +83,6 @@ def split_even(lines: DataFrame, k: int, group_cols: list[str], order_col: str =
         lines = lines.withColumn("_all", F.lit(0))
     positioned = exclusive_running_sum(lines, groups, [order_col])
     sizes = lines.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
-    positioned = positioned.join(F.broadcast(sizes), groups)
+    positioned = positioned.join(sizes, groups)
     out = positioned.withColumn("chunk", even_chunk(F.col("position"), F.col("_n"), k)).drop("_n")
     return out if group_cols else out.drop("_all")

@@ -230,7 +230,7 @@ def dataset_rule_hits(spark: SparkSession, folder: str, rule_set: str = DEFAULT_
     pairs = standard_pairs_with_dataset(spark, folder, rule_set)
     counts = pairs.groupBy("dataset", "rule_id").agg(F.count(F.lit(1)).alias("n_lines"))
     sizes = text_lines.groupBy("dataset").agg(F.countDistinct("line_id").alias("_n"))
-    return counts.join(F.broadcast(sizes), "dataset").select(
+    return counts.join(sizes, "dataset").select(
         "dataset", "rule_id", F.col("n_lines").cast("long"),
         (F.col("n_lines") / F.col("_n")).cast("double").alias("share"),
     )
@@ -314,8 +314,10 @@ def check_limits(spark: SparkSession, folder: str, max_lines: int = 131072, max_
     n_rules = R.rule_file(rule_lines).groupBy("rule_set").agg(
         F.count(F.when(F.length("pattern") > 0, True)).alias("n_rules")
     )
-    # Both sides hold one row per dataset or rule file: the grid is the answer.
-    grid = n_lines.crossJoin(F.broadcast(n_rules))
+    # Every dataset meets every rule file: the per-file counts (one row per rule
+    # file, a bounded table) come in as one scalar-subquery array per dataset row.
+    per_file = n_rules.agg(F.collect_list(F.struct("rule_set", "n_rules"))).scalar()
+    grid = n_lines.select("dataset", "n_lines", F.inline(per_file))
     status = (
         F.when(F.col("n_lines") == 0, "no_lines")
         .when(F.col("n_rules") == 0, "no_rules")
