@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rulescan.functions.patterns import LENGTH_MARK
+from rulescan.functions.patterns import LENGTH_MARK, SHORT_REPEAT
 
 MAX_BROADCAST_RULES = 20_000
 
@@ -133,19 +133,33 @@ def _running_sums(lengths: pd.Series) -> pd.Series:
     return lengths.map(lambda a: None if a is None else np.cumsum(a, dtype=np.int64).astype(np.int32))
 
 
-def event_ends(line: Column, regex: Column, lookbehind: Column) -> Column:
+def event_ends(line: Column, regex: Column, lookbehind: Column, short_repeat: int,
+               long_probes: Column | None = None, floor: Column | None = None) -> Column:
     """Ascending offsets (from 1) right after which some match of the rule ends.
 
     The line is split at every position preceded by a match of the rule: a
     look-behind ``(?<=R)`` holds at position e exactly when some match of R,
     from any start, ends at e, and Java tries every start and every way to
     match before it gives up. The piece lengths then add up to the offsets.
-    ``lookbehind`` is the rule in its look-behind form (``lookbehind_template``,
-    bounded by the line length); where it is null, every offset is probed
-    with a look-ahead that pins the match end instead (slower, same result).
+
+    ``lookbehind`` is the rule in its look-behind form (``lookbehind_template``)
+    whose unbounded repeats need a bound. Java tries every start up to that
+    bound before each position, so the bound sets the cost: it is
+    ``short_repeat`` unless one of ``long_probes`` (the rule with one repeat
+    forced past ``short_repeat``) finds a match in the line, and only then the
+    line length. ``floor`` keeps the bound at or above every least count.
+    Where ``lookbehind`` is null, every offset is probed with a look-ahead that
+    pins the match end instead (slower, same result).
     """
     n = F.length(line)
-    bounded = F.regexp_replace(lookbehind, LENGTH_MARK, n.cast("string"))
+    if long_probes is not None:
+        needs_long = F.coalesce(F.exists(long_probes, lambda p: F.regexp_like(line, p)), F.lit(False))
+        bound = F.when(needs_long, n).otherwise(F.least(n, F.lit(short_repeat)))
+    else:
+        bound = n
+    if floor is not None:
+        bound = F.greatest(bound, floor)
+    bounded = F.regexp_replace(lookbehind, LENGTH_MARK, bound.cast("string"))
     pieces = F.split(line, F.concat(F.lit("(?<="), bounded, F.lit(")")), -1)
     lengths = F.transform(F.slice(pieces, 1, F.size(pieces) - 1), lambda s: F.length(s))
     by_split = _running_sums(lengths)
@@ -169,9 +183,13 @@ def match_events(pairs_with_line: DataFrame, rules: DataFrame, line_col: str = "
     bytes on byte-mode lines). Rules that match the empty string must be
     refused before (``reject_empty_matchers``).
     """
-    r = rules.select("rule_id", F.col("regex").alias("_regex"), F.col("lookbehind").alias("_lb"))
+    r = rules.select(
+        "rule_id", F.col("regex").alias("_regex"), F.col("lookbehind").alias("_lb"),
+        F.col("long_probes").alias("_probes"), F.col("repeat_floor").alias("_floor"),
+    )
     if r.count() <= MAX_BROADCAST_RULES:
         r = F.broadcast(r)
     joined = pairs_with_line.join(r, "rule_id")
-    ends = event_ends(F.col(line_col), F.col("_regex"), F.col("_lb"))
-    return joined.select(*pairs_with_line.columns, F.explode(ends).alias("end_offset")).drop("_regex", "_lb")
+    ends = event_ends(F.col(line_col), F.col("_regex"), F.col("_lb"), SHORT_REPEAT,
+                      F.col("_probes"), F.col("_floor"))
+    return joined.select(*pairs_with_line.columns, F.explode(ends).alias("end_offset"))

@@ -17,10 +17,13 @@ from pyspark.sql import types as T
 from rulescan.functions.columns import as_byte_chars, cut_at_cr
 from rulescan.functions.patterns import (
     LENGTH_MARK,
+    SHORT_REPEAT,
     BasicDialectError,
     basic_to_java,
     is_unsafe,
+    long_repeat_probes,
     lookbehind_template,
+    repeat_floor,
     required_literal,
 )
 
@@ -55,6 +58,16 @@ def _lookbehind_udf(patterns: pd.Series) -> pd.Series:
     return patterns.map(lambda p: None if p is None else lookbehind_template(p))
 
 
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _long_probes_udf(patterns: pd.Series) -> pd.Series:
+    return patterns.map(lambda p: None if p is None else long_repeat_probes(p, SHORT_REPEAT + 1))
+
+
+@F.pandas_udf(T.IntegerType())
+def _repeat_floor_udf(patterns: pd.Series) -> pd.Series:
+    return patterns.map(lambda p: 0 if p is None else repeat_floor(p)).astype("int32")
+
+
 @F.pandas_udf(T.StringType())
 def _basic_udf(patterns: pd.Series) -> pd.Series:
     def one(p):
@@ -336,8 +349,11 @@ def prepared_rules(
     # A look-behind needs a bounded pattern; try it with a large bound.
     sample = F.concat(F.lit("(?<="), F.regexp_replace(lookbehind, LENGTH_MARK, "1000000"), F.lit(")"))
     rules = rules.withColumn("lookbehind", F.when(java_compiles(sample), lookbehind))
+    rules = rules.withColumn("long_probes", _long_probes_udf(F.col("regex"))).withColumn(
+        "repeat_floor", _repeat_floor_udf(F.col("regex"))
+    )
     accepted = rules.filter(F.col("reason").isNull()).select(
-        "rule_id", "pattern", "regex", "lit", "lookbehind"
+        "rule_id", "pattern", "regex", "lit", "lookbehind", "long_probes", "repeat_floor"
     )
     rejected = rules.filter(F.col("reason").isNotNull()).select("rule_id", "pattern", "reason")
     if on_bad_rule == "fail":

@@ -163,3 +163,17 @@ def test_split_rule_table_gives_same_pairs(spark, tables):
     assert left.filter(F.col("rule_id").isNull()).count() == len(
         {i for i in range(200)} - {lid for lid, _ in whole}
     )
+
+
+def test_event_ends_past_the_short_repeat_bound(spark, tables):
+    # A repeat longer than the first bound must still give every end.
+    long_run = "a" * 300
+    word = "x" + "w" * 600 + " y"
+    folder = tables.text_lines([long_run, word, "a"]).rule_lines(["a+", "x\\w+ y", "a|x{5,}"]).folder
+    ends = {}
+    for r in q.match_events(spark, folder).collect():
+        ends.setdefault((r.line_id, r.rule_id), []).append(r.end_offset)
+    assert sorted(ends[(0, 0)]) == list(range(1, 301))
+    assert ends[(1, 1)] == [len(word)]
+    assert ends[(2, 0)] == [1] and ends[(2, 2)] == [1]
+    assert sorted(ends[(0, 2)]) == list(range(1, 301))
