@@ -25,6 +25,7 @@ from rulescan.functions.patterns import (
     lookbehind_template,
     repeat_floor,
     required_literal,
+    trim_leading_repeats,
 )
 
 MAX_RULE_BYTES = 1000
@@ -68,6 +69,11 @@ def _repeat_floor_udf(patterns: pd.Series) -> pd.Series:
     return patterns.map(lambda p: 0 if p is None else repeat_floor(p)).astype("int32")
 
 
+@F.pandas_udf(T.StringType())
+def _trim_udf(patterns: pd.Series) -> pd.Series:
+    return patterns.map(lambda p: None if p is None else trim_leading_repeats(p))
+
+
 @F.pandas_udf(T.StringType())
 def _basic_udf(patterns: pd.Series) -> pd.Series:
     def one(p):
@@ -344,7 +350,9 @@ def prepared_rules(
         regex = body
     else:
         regex = F.concat(F.lit(FLAG_PREFIX[flags]), body)
-    rules = rules.withColumn("regex", regex).withColumn("lit", _literal_udf(body))
+    # The matching form drops what a leading repeat adds nothing to (same hits,
+    # same match ends); checks and reports keep the rule as written.
+    rules = rules.withColumn("regex", _trim_udf(regex)).withColumn("lit", _literal_udf(body))
     lookbehind = _lookbehind_udf(F.col("regex"))
     # A look-behind needs a bounded pattern; try it with a large bound.
     sample = F.concat(F.lit("(?<="), F.regexp_replace(lookbehind, LENGTH_MARK, "1000000"), F.lit(")"))

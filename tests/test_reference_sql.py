@@ -77,8 +77,9 @@ def test_query_equals_reference_sql(spark, data_dir, query, statement):
 def _brute_pairs(spark, folder, rule_set):
     rules, _ = standard_rules(spark, folder, rule_set)
     lines = spark.read.parquet(f"{folder}/text_lines.parquet").select("line_id", "line")
+    # The rule as written (not the prepared matching form), with the run's flags.
     parts = [
-        lines.filter(F.col("line").rlike(r.regex)).select("line_id", F.lit(r.rule_id).alias("rule_id"))
+        lines.filter(F.col("line").rlike("(?d)" + r.pattern)).select("line_id", F.lit(r.rule_id).alias("rule_id"))
         for r in rules.collect()
     ]
     return {tuple(r) for r in reduce(lambda a, b: a.unionByName(b), parts).distinct().collect()}
