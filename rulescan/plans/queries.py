@@ -576,3 +576,29 @@ def throughput_metrics(spark: SparkSession, folder: str, rule_set: str = DEFAULT
     if not elapsed_s > 0:
         raise ValueError("elapsed_s must be > 0")
     return run_rates(run_totals(spark, folder, rule_set), elapsed_s)
+
+
+def run_summary(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RULE_SET,
+                elapsed_s: float = 1.0) -> DataFrame:
+    """The totals a run prints at its end, as one row: lines, bytes, rules,
+    hit pairs, match events and lines with a hit, with the rates for a given
+    elapsed time."""
+    if not elapsed_s > 0:
+        raise ValueError("elapsed_s must be > 0")
+    per_ds = run_totals(spark, folder, rule_set).agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("n_bytes").alias("n_bytes"),
+        F.max("n_rules").alias("n_rules"), F.sum("n_pairs").alias("n_pairs"),
+    )
+    # The event totals come in as one scalar subquery (a single aggregate row).
+    hits = total_hits(spark, folder, rule_set).select(F.struct("n_events", "n_lines_hit")).scalar()
+    e = F.lit(float(elapsed_s))
+    row = per_ds.select("*", hits["n_events"].alias("n_events"), hits["n_lines_hit"].alias("n_lines_hit"))
+    return row.select(
+        F.col("n_lines").cast("long"), F.col("n_bytes").cast("long"), F.col("n_rules").cast("long"),
+        F.col("n_pairs").cast("long"), F.col("n_events").cast("long"), F.col("n_lines_hit").cast("long"),
+        e.alias("elapsed_s"),
+        (F.col("n_lines") / e).alias("lines_per_sec"),
+        (F.col("n_bytes") / F.lit(MIB) / e).alias("mbytes_per_sec"),
+        (F.col("n_pairs") / e).alias("match_per_sec"),
+        F.when(F.col("n_lines") > 0, F.lit(1000.0) * e / F.col("n_lines")).alias("latency_ms"),
+    )

@@ -131,3 +131,28 @@ def dataset_label(path: Column) -> Column:
     """File base name without its last '.extension' (unchanged without a dot)."""
     base = F.element_at(F.split(path, "/", -1), -1)
     return F.regexp_replace(base, r"\.[^.]*$", "")
+
+
+def text_files_from_paths(spark: SparkSession, paths: str | list[str],
+                          recursive: bool = True) -> DataFrame:
+    """Raw files on any Hadoop file system as a ``text_files`` table.
+
+    Each file is one row: ``file_id`` (a 64-bit hash of the path), ``dataset``
+    (the name of the folder holding the file), ``path``, ``content`` (the
+    bytes), ``n_bytes`` and ``modified_at``. Every reader of ``text_files``
+    (line splitting, line ids in path order, the scan jobs) then works on the
+    files as they are stored.
+    """
+    reader = spark.read.format("binaryFile")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    raw = reader.load(paths)
+    folder = F.element_at(F.split(F.col("path"), "/", -1), -2)
+    return raw.select(
+        F.xxhash64("path").alias("file_id"),
+        folder.alias("dataset"),
+        "path",
+        "content",
+        F.col("length").cast("long").alias("n_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    )

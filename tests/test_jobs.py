@@ -170,3 +170,25 @@ def test_append_metrics_header_once(spark, tables):
     assert again.count() == 2
     raw = [x.value for x in spark.read.text(target).collect()]
     assert sum(1 for v in raw if v.startswith("matcher_name,")) == 1
+
+
+def test_text_files_from_paths(spark, tables):
+    import os
+
+    root = tempfile.mkdtemp(prefix="raw-")
+    os.makedirs(f"{root}/edge_proxy")
+    with open(f"{root}/edge_proxy/set1.txt", "wb") as fh:
+        fh.write(GOLDEN_FILE)
+    from rulescan.sources.lines import text_files_from_paths
+
+    files = text_files_from_paths(spark, root)
+    folder = tables.rule_lines(RULES).folder
+    files.write.parquet(f"{folder}/text_files.parquet")
+    assert rows_of(jobs.gpu_scan_job(spark, folder)) == [(0, "0"), (1, ""), (2, "2"), (3, "0,3"), (4, "")]
+
+
+def test_run_summary(spark, tables):
+    folder = tables.text_lines(["aaa", "", "b1", "ab", "zz"]).rule_lines(RULES).folder
+    r = q.run_summary(spark, folder, elapsed_s=2.0).first()
+    assert (r.n_lines, r.n_bytes, r.n_rules, r.n_pairs, r.n_events, r.n_lines_hit) == (5, 9, 3, 4, 6, 3)
+    assert (r.lines_per_sec, r.match_per_sec, r.latency_ms) == (2.5, 2.0, 400.0)
