@@ -12,15 +12,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rulescan.functions.columns import (
-    apply_newline_policy,
-    as_byte_chars,
-    ids_csv,
-    parse_ids,
-    strip_one_trailing_cr,
-)
+from rulescan.functions.columns import apply_newline_policy, ids_csv, parse_ids
 from rulescan.operators.match import contains_rule as contains_rule_col
-from rulescan.operators.match import hit_lists, join_rules, match_events as events_of
+from rulescan.operators.match import join_rules, match_events as events_of
 from rulescan.operators.ordering import exclusive_running_sum, split_even as split_even_op
 from rulescan.operators import rules as R
 from rulescan.plans.common import (
@@ -34,7 +28,6 @@ from rulescan.plans.common import (
 )
 from rulescan.sources.lines import (
     dataset_label as label_of,
-    distinct_lines,
     file_lines,
     lines_from_column as split_column,
     with_line_id as add_line_id,
