@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -348,14 +349,19 @@ def sweep_job(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RULE_SET
     metrics_folder = metrics_folder or new_folder(spark, "sweep_metrics")
     rows = []
     for ds in datasets:
-        lines = file_lines(files.filter(F.col("dataset") == ds), newline="cut_at_cr", cut_nul=True)
+        # Read and split once; the timed runs then measure the match alone
+        # (a lost cached block is recomputed from the files).
+        lines = file_lines(files.filter(F.col("dataset") == ds), newline="cut_at_cr", cut_nul=True).select(
+            *KEY, "line", "n_bytes"
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         sizes = lines.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("n_bytes"), F.lit(0)).alias("b")).first()
         for k in threads:
             spread = lines.repartition(k)
             start = time.monotonic()
-            n_pairs = join_rules(spread, rules).select(*KEY, "rule_id").distinct().count()
+            n_pairs = join_rules(spread, rules, spread_input=False).select(*KEY, "rule_id").distinct().count()
             e = max(time.monotonic() - start, 1e-9)
             rows.append((ds, k, sizes.n, sizes.b, n_pairs, e))
+        lines.unpersist()
     runs = spark.createDataFrame(
         rows, "dataset string, threads int, n_lines long, n_bytes long, n_pairs long, elapsed_s double"
     )

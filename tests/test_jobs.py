@@ -192,3 +192,15 @@ def test_run_summary(spark, tables):
     r = q.run_summary(spark, folder, elapsed_s=2.0).first()
     assert (r.n_lines, r.n_bytes, r.n_rules, r.n_pairs, r.n_events, r.n_lines_hit) == (5, 9, 3, 4, 6, 3)
     assert (r.lines_per_sec, r.match_per_sec, r.latency_ms) == (2.5, 2.0, 400.0)
+
+
+def test_sweep_job(spark, tables):
+    files = [("d", "/x/set1.txt", GOLDEN_FILE), ("e", "/y/set2.txt", b"ab\nab\n")]
+    folder = tables.text_files(files).rule_lines(RULES).folder
+    target = f"{tempfile.mkdtemp(prefix='run-')}/metrics"
+    out = jobs.sweep_job(spark, folder, threads=(1, 2), metrics_folder=target).collect()
+    assert sorted((r.dataset, r.threads) for r in out) == [("d", 1), ("d", 2), ("e", 1), ("e", 2)]
+    assert all(r.speedup == 1.0 for r in out if r.threads == 1)
+    assert all(r.throughput_input_per_sec > 0 for r in out)
+    raw = [x.value for x in spark.read.text(target).collect()]
+    assert sum(1 for v in raw if v.startswith("dataset,")) == 1 and len(raw) == 5
