@@ -28,9 +28,17 @@ from rulescan.functions.patterns import LENGTH_MARK, SHORT_REPEAT
 MAX_BROADCAST_RULES = 20_000
 
 
-def match_condition(line: Column, regex: Column, lit: Column) -> Column:
-    """True when the rule finds a match anywhere in the line; false for a null line."""
-    guarded = F.when(line.contains(lit), F.regexp_like(line, regex)).otherwise(F.lit(False))
+def match_condition(line: Column, regex: Column, lit: Column,
+                    lower_line: Column | None = None, lit_ci: Column | None = None) -> Column:
+    """True when the rule finds a match anywhere in the line; false for a null line.
+
+    The regex only runs when the line holds the rule's literal (and, for a
+    case-insensitive rule, the lower-cased line holds its lower-case literal).
+    """
+    guard = line.contains(lit)
+    if lower_line is not None:
+        guard = guard & lower_line.contains(lit_ci)
+    guarded = F.when(guard, F.regexp_like(line, regex)).otherwise(F.lit(False))
     return F.coalesce(guarded, F.lit(False))
 
 
@@ -72,18 +80,26 @@ def join_rules(
     ``rules`` needs ``rule_id``, ``regex`` and ``lit`` (see ``prepared_rules``).
     The result carries all line columns plus ``rule_id``.
     """
+    has_ci = "lit_ci" in rules.columns
     rule_cols = rules.select(
-        F.col("rule_id").alias("rule_id"), F.col("regex").alias("_regex"), F.col("lit").alias("_lit")
+        F.col("rule_id").alias("rule_id"), F.col("regex").alias("_regex"), F.col("lit").alias("_lit"),
+        (F.col("lit_ci") if has_ci else F.lit("")).alias("_lit_ci"),
     )
     slices = _rule_slices(rule_cols, max_broadcast_rules)
     if spread_input:
         lines = spread(lines)
     line_c = F.col(line_col)
+    # Lower-case each line once, only when some rule has a case-insensitive literal.
+    use_ci = has_ci and rules.filter(F.length("lit_ci") > 0).limit(1).count() > 0
+    lower = F.col("_lower") if use_ci else None
+    lit_ci = F.col("_lit_ci") if use_ci else None
+    if use_ci:
+        lines = lines.withColumn("_lower", F.lower(line_c))
     if how == "inner" or len(slices) == 1:
         parts = []
         for s in slices:
-            cond = match_condition(line_c, F.col("_regex"), F.col("_lit"))
-            parts.append(lines.join(F.broadcast(s), cond, how).drop("_regex", "_lit"))
+            cond = match_condition(line_c, F.col("_regex"), F.col("_lit"), lower, lit_ci)
+            parts.append(lines.join(F.broadcast(s), cond, how).drop("_regex", "_lit", "_lit_ci", "_lower"))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -92,8 +108,8 @@ def join_rules(
     # nothing in any slice.
     hits = join_rules(lines, rules, how="inner", line_col=line_col,
                       max_broadcast_rules=max_broadcast_rules, spread_input=False)
-    key_cols = [c for c in lines.columns]
-    missing = lines.join(hits.select(*key_cols).distinct(), key_cols, "left_anti")
+    key_cols = [c for c in lines.columns if c != "_lower"]
+    missing = lines.drop("_lower").join(hits.select(*key_cols).distinct(), key_cols, "left_anti")
     return hits.unionByName(missing.withColumn("rule_id", F.lit(None).cast("int")))
 
 

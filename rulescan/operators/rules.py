@@ -25,6 +25,7 @@ from rulescan.functions.patterns import (
     lookbehind_template,
     repeat_floor,
     required_literal,
+    required_literal_ci,
     trim_leading_repeats,
 )
 
@@ -69,6 +70,11 @@ def _repeat_floor_udf(patterns: pd.Series) -> pd.Series:
     return patterns.map(lambda p: 0 if p is None else repeat_floor(p)).astype("int32")
 
 
+@F.pandas_udf(T.StringType())
+def _literal_ci_udf(patterns: pd.Series) -> pd.Series:
+    return patterns.map(lambda p: None if p is None else required_literal_ci(p))
+
+
 @F.pandas_udf(T.StringType())
 def _trim_udf(patterns: pd.Series) -> pd.Series:
     return patterns.map(lambda p: None if p is None else trim_leading_repeats(p))
@@ -352,7 +358,9 @@ def prepared_rules(
         regex = F.concat(F.lit(FLAG_PREFIX[flags]), body)
     # The matching form drops what a leading repeat adds nothing to (same hits,
     # same match ends); checks and reports keep the rule as written.
-    rules = rules.withColumn("regex", _trim_udf(regex)).withColumn("lit", _literal_udf(body))
+    rules = rules.withColumn("regex", _trim_udf(regex)).withColumn("lit", _literal_udf(body)).withColumn(
+        "lit_ci", _literal_ci_udf(body)
+    )
     lookbehind = _lookbehind_udf(F.col("regex"))
     # A look-behind needs a bounded pattern; try it with a large bound.
     sample = F.concat(F.lit("(?<="), F.regexp_replace(lookbehind, LENGTH_MARK, "1000000"), F.lit(")"))
@@ -361,7 +369,7 @@ def prepared_rules(
         "repeat_floor", _repeat_floor_udf(F.col("regex"))
     )
     accepted = rules.filter(F.col("reason").isNull()).select(
-        "rule_id", "pattern", "regex", "lit", "lookbehind", "long_probes", "repeat_floor"
+        "rule_id", "pattern", "regex", "lit", "lit_ci", "lookbehind", "long_probes", "repeat_floor"
     )
     rejected = rules.filter(F.col("reason").isNotNull()).select("rule_id", "pattern", "reason")
     if on_bad_rule == "fail":

@@ -177,3 +177,12 @@ def test_event_ends_past_the_short_repeat_bound(spark, tables):
     assert ends[(1, 1)] == [len(word)]
     assert ends[(2, 0)] == [1] and ends[(2, 2)] == [1]
     assert sorted(ends[(0, 2)]) == list(range(1, 301))
+
+
+def test_case_insensitive_rules(spark, tables):
+    # Made-up lines: the Kelvin sign lower-cases to an ASCII k; the dotted
+    # capital I lower-cases to two characters.
+    lines = ["An ERROR here", "no match", "Key error", "İLOGIN x", "ErRoR"]
+    folder = tables.text_lines(lines).rule_lines(["(?i)error", "(?i)login", "(?i)key"]).folder
+    assert rows_of(q.match_pairs(spark, folder)) == [(0, 0), (2, 0), (3, 1), (4, 0)]
+    assert rows_of(q.match_pairs(spark, folder)) == rows_of(q.match_pairs(spark, folder, rule_set="watch_64"))
