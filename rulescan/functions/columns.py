@@ -64,11 +64,13 @@ def split_lines(col: Column) -> Column:
 
     A final empty piece after a last LF is dropped, so empty text gives no lines
     and 'a\\n' gives one line. Null text gives null (no lines once exploded).
+    The text is split once: one final LF is taken off first.
     """
-    parts = F.split(col, LF, -1)
-    keep = F.when(col.endswith(LF) | (F.length(col) == 0), F.size(parts) - 1).otherwise(F.size(parts))
-    return F.when(col.isNull(), F.lit(None)).otherwise(
-        F.when(keep > 0, F.slice(parts, F.lit(1), keep)).otherwise(F.array().cast("array<string>"))
+    body = F.when(col.endswith(LF), col.substr(F.lit(1), F.length(col) - 1)).otherwise(col)
+    return (
+        F.when(col.isNull(), F.lit(None).cast("array<string>"))
+        .when(col == "", F.array().cast("array<string>"))
+        .otherwise(F.split(body, LF, -1))
     )
 
 
