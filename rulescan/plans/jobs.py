@@ -31,7 +31,13 @@ from rulescan.sinks.files import (
     read_ordered_text,
     write_ordered_text,
 )
-from rulescan.sources.lines import file_lines, lines_from_column, with_line_id, dataset_label
+from rulescan.sources.lines import (
+    balanced_file_lines,
+    dataset_label,
+    file_lines,
+    lines_from_column,
+    with_line_id,
+)
 
 MIB = 1048576.0
 KEY = ["file_id", "line_no"]
@@ -126,7 +132,7 @@ def cpu_scan_job(spark: SparkSession, folder: str, dataset: str = DEFAULT_DATASE
     )
     rules = rules.cache()
     files = _files(spark, folder, dataset)
-    lines = file_lines(files, newline="cut_at_cr", cut_nul=True, unit="byte")
+    lines = balanced_file_lines(file_lines(files, newline="cut_at_cr", cut_nul=True, unit="byte"), files)
     pairs = join_rules(lines, rules).select(*KEY, "rule_id", "line")
     events = match_events(pairs, rules).select(*KEY, F.struct("end_offset", "rule_id").alias("_e"))
     every_line = lines.select(*KEY, F.lit(None).cast(events.schema["_e"].dataType).alias("_e"))
@@ -157,7 +163,7 @@ def gpu_scan_job(spark: SparkSession, folder: str, dataset: str = DEFAULT_DATASE
     rules, rejected = prepared_rules(tables(spark, folder, "rule_lines")[0], rule_set, pattern_cut="cr_nul")
     rules = rules.cache()
     files = _files(spark, folder, dataset)
-    lines = file_lines(files, newline="cut_at_cr", cut_nul=True)
+    lines = balanced_file_lines(file_lines(files, newline="cut_at_cr", cut_nul=True), files)
     per_line = hit_lists(lines, rules, key=KEY)
     result = _with_ids(per_line, files).select("line_id", ids_csv(F.col("ids")).alias("ids"))
     run = RunResult(out or new_folder(spark, "gpu_scan"))
@@ -189,7 +195,7 @@ def standalone_scan_job(spark: SparkSession, folder: str, dataset: str = DEFAULT
     )
     rules = rules.cache()
     files = _files(spark, folder, dataset)
-    lines = file_lines(files, newline="strip_crlf", cut_nul=True, unit="byte")
+    lines = balanced_file_lines(file_lines(files, newline="strip_crlf", cut_nul=True, unit="byte"), files)
     n = F.length("line")
     last = F.greatest(F.ceil(n / piece_bytes) - 1, F.lit(0)).cast("int")
     pieces = lines.select(*KEY, "path", "dataset", "line", F.explode(F.sequence(F.lit(0), last)).alias("piece"))
@@ -223,7 +229,7 @@ def basic_count_job(spark: SparkSession, folder: str, dataset: str = DEFAULT_DAT
     )
     rules = rules.cache()
     files = _files(spark, folder, dataset)
-    lines = file_lines(files, newline="keep_cr", unit="byte")
+    lines = balanced_file_lines(file_lines(files, newline="keep_cr", unit="byte"), files)
     _fail_on_empty(lines)
     lines = lines.withColumn("line", F.substring("line", 1, max_bytes))
     per_line = hit_lists(lines, rules, key=KEY)
@@ -250,7 +256,7 @@ def column_count_job(spark: SparkSession, folder: str, dataset: str = DEFAULT_DA
     )
     rules = rules.cache()
     files = _files(spark, folder, dataset)
-    lines = file_lines(files, newline="keep_cr")
+    lines = balanced_file_lines(file_lines(files, newline="keep_cr"), files)
     _fail_on_empty(lines)
     per_line = hit_lists(lines, rules, key=KEY)
     result = _with_ids(per_line, files).select("line_id", F.size("ids").cast("long").alias("n_rules"))
@@ -282,7 +288,7 @@ def multi_dataset_job(spark: SparkSession, folder: str, rule_set: str = DEFAULT_
     rule, zeros included, next to the label's line count."""
     rules, _ = standard_rules(spark, folder, rule_set)
     files = _files(spark, folder, None).withColumn("dataset", dataset_label(F.col("path")))
-    lines = file_lines(files, newline="strip_crlf").withColumnRenamed("dataset", "label")
+    lines = balanced_file_lines(file_lines(files, newline="strip_crlf"), files).withColumnRenamed("dataset", "label")
     hits = join_rules(lines, rules).groupBy("label", "rule_id").agg(F.count(F.lit(1)).alias("n_lines"))
     totals = lines.groupBy("label").agg(F.count(F.lit(1)).alias("n_total"))
     # Every label meets every accepted rule: the rule ids come in as one

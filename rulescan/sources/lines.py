@@ -156,3 +156,22 @@ def text_files_from_paths(spark: SparkSession, paths: str | list[str],
         F.col("length").cast("long").alias("n_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
+
+
+def balanced_file_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines of raw files, dealt across tasks when one file would dominate.
+
+    A file is one row, so all its lines come out of the task that reads it.
+    When the largest file holds more than one task's fair share of the bytes
+    (read from the ``n_bytes`` column, not the content), the lines are hash-
+    partitioned on (file_id, line_no) so the matching is spread evenly;
+    otherwise they stay where they were read, with no shuffle.
+    """
+    spark = lines.sparkSession
+    sizes = files.agg(F.max("n_bytes").alias("big"), F.sum("n_bytes").alias("total")).first()
+    if not sizes or not sizes.total:
+        return lines
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    if sizes.big * tasks <= sizes.total:
+        return lines
+    return lines.repartition(tasks, "file_id", "line_no")
