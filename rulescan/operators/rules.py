@@ -25,6 +25,7 @@ from rulescan.functions.patterns import (
     lookbehind_template,
     repeat_floor,
     required_literal,
+    factor_literal_alternations,
     required_literal_ci,
     trim_leading_repeats,
 )
@@ -76,8 +77,8 @@ def _literal_ci_udf(patterns: pd.Series) -> pd.Series:
 
 
 @F.pandas_udf(T.StringType())
-def _trim_udf(patterns: pd.Series) -> pd.Series:
-    return patterns.map(lambda p: None if p is None else trim_leading_repeats(p))
+def _matching_form_udf(patterns: pd.Series) -> pd.Series:
+    return patterns.map(lambda p: None if p is None else factor_literal_alternations(trim_leading_repeats(p)))
 
 
 @F.pandas_udf(T.StringType())
@@ -356,9 +357,10 @@ def prepared_rules(
         regex = body
     else:
         regex = F.concat(F.lit(FLAG_PREFIX[flags]), body)
-    # The matching form drops what a leading repeat adds nothing to (same hits,
-    # same match ends); checks and reports keep the rule as written.
-    rules = rules.withColumn("regex", _trim_udf(regex)).withColumn("lit", _literal_udf(body)).withColumn(
+    # The matching form drops what a leading repeat adds nothing to and writes
+    # word lists as prefix trees (same hits, same match ends); checks and
+    # reports keep the rule as written.
+    rules = rules.withColumn("regex", _matching_form_udf(regex)).withColumn("lit", _literal_udf(body)).withColumn(
         "lit_ci", _literal_ci_udf(body)
     )
     lookbehind = _lookbehind_udf(F.col("regex"))
