@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BLOCK = 1 << 20
+BLOCK = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -61,39 +61,54 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - first
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First byte, and the byte after the last, of every word; a word never spans two texts."""
-    in_word = ~SPACE[data]
+def _word_edges(part: np.ndarray, edge: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where words begin and end in ``part``; ``edge`` marks the first byte of each text."""
+    in_word = ~SPACE[part]
     first, after = in_word.copy(), in_word.copy()
-    if len(data):
-        edge = np.zeros(len(data) + 1, dtype=bool)
-        edge[offsets] = True
-        first[1:] &= ~in_word[:-1] | edge[1:-1]
-        after[:-1] &= ~in_word[1:] | edge[1:-1]
+    broken = ~in_word[1:] | edge[1:]
+    after[:-1] &= broken
+    first[1:] &= ~in_word[:-1] | edge[1:]
     return np.flatnonzero(first), np.flatnonzero(after) + 1
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def _blocks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Byte ranges of about ``BLOCK`` bytes that never cut a word."""
+    begin = 0
+    while begin < len(data):
+        end, step = min(begin + BLOCK, len(data)), BLOCK
+        while end < len(data):
+            breaks = np.flatnonzero(SPACE[data[max(begin, end - step) : end]])
+            last_text = int(offsets[np.searchsorted(offsets, end, side="right") - 1])
+            if len(breaks) or last_text > begin:
+                end = max(last_text, max(begin, end - step) + int(breaks[-1]) + 1 if len(breaks) else 0)
+                break
+            end, step = min(end + BLOCK, len(data)), BLOCK
+        yield begin, end
+        begin = end
+
+
+def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True, stem: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, and each text's range among them (n + 1 offsets).
 
-    ``lower`` folds A-Z only. Equal words have equal hashes in every text and task.
+    ``lower`` folds A-Z only; ``stem`` looks at the first bytes of a word only. A word
+    never spans two texts. Equal words have equal hashes in every text and task.
     """
-    starts, ends = find_words(data, offsets)
-    hashes = np.empty(len(starts), dtype=np.uint64)
-    done = 0
-    while done < len(starts):
-        begin = starts[done]
-        upto = max(done + 1, int(np.searchsorted(ends, begin + BLOCK, side="right")))
-        part = data[begin : ends[upto - 1]]
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[offsets] = True
+    hashes, begins = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for begin, end in _blocks(data, offsets):
+        part = data[begin:end]
+        starts, ends = _word_edges(part, edge[begin:end])
+        if stem:
+            ends = np.minimum(ends, starts + stem)
         codes = (LOWER[part] if lower else part).astype(np.uint64)
         codes += np.uint64(1)
         codes *= _powers_of(_BASE, len(part))
         sums = np.zeros(len(part) + 1, dtype=np.uint64)
         np.cumsum(codes, out=sums[1:])
-        at = starts[done:upto] - begin
-        hashes[done:upto] = (sums[ends[done:upto] - begin] - sums[at]) * _powers_of(_INVERSE, len(part))[at]
-        done = upto
-    return mix(hashes), np.searchsorted(starts, offsets)
+        hashes.append(mix((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(part))[starts]))
+        begins.append(starts + begin)
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(begins), offsets)
 
 
 def row_groups(offsets: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
