@@ -158,7 +158,7 @@ def _linker(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
         texts = block["text"].combine_chunks()
         flat, offsets = shingle_sets(texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks), words)
         sizes = np.diff(offsets)
-        sketches = np.array(block["sketch"].to_pylist(), dtype=np.int64).reshape(len(ids), -1)
+        sketches = np.array(block["sketch"].to_pylist(), dtype=np.int64).reshape(len(ids), -1).view(np.uint64)
         known, place = np.unique(flat, return_inverse=True)
         group = np.arange(len(ids))
         found = []
