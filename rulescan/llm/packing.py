@@ -28,7 +28,7 @@ from rulescan.llm.storage import stored
 SEQUENCE = 2048
 END_ID = 1
 CHUNKS = 256
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 1_000_000
 
 
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
