@@ -62,11 +62,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs``, all its columns, with one row for each distinct text: that of the smallest doc_id."""
-    kept = _groups(_normalised(docs)).select(F.col("sha256").alias("kept_sha256"), "keep_id")
+    # Plain equality on both keys lets the join and the removal of repeated rows share one shuffle.
+    none = F.lit(-(2**63))
+    kept = _groups(_normalised(docs)).select(F.coalesce("keep_id", none).alias("own_id"), F.col("sha256").alias("own_sha256"))
     whole = docs.select(
         F.struct("*").alias("row"),
-        F.col("doc_id").cast("long").alias("own_id"),
+        F.coalesce(F.col("doc_id").cast("long"), none).alias("own_id"),
         F.sha2(single_spaced(F.col("text")), 256).alias("own_sha256"),
     )
-    same = F.col("own_id").eqNullSafe(F.col("keep_id")) & (F.col("own_sha256") == F.col("kept_sha256"))
-    return whole.join(kept, same, "left_semi").dropDuplicates(["own_id", "own_sha256"]).select("row.*")
+    keys = ["own_id", "own_sha256"]
+    return whole.join(kept, keys, "left_semi").dropDuplicates(keys).select("row.*")

@@ -28,7 +28,8 @@ from rulescan.llm.storage import stored
 SEQUENCE = 2048
 END_ID = 1
 CHUNKS = 256
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 300_000
+SHORT_WORD = 8
 
 
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
@@ -37,8 +38,8 @@ _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 class WordTokenizer:
     """Token ids of texts, for a vocabulary whose tokens never span white space.
 
-    Each distinct word is tokenised once and remembered (up to ``KNOWN_WORDS`` of
-    them, then the memory starts afresh), so most of a text is looked up. Words of
+    Each distinct word of a call is tokenised once. Short words, which recur most, are
+    remembered (up to ``KNOWN_WORDS`` of them, then the memory starts afresh). Words of
     Latin letters, with or without closing punctuation, go straight to the
     vocabulary's merges, many at once; all others through the whole tokenizer.
     """
@@ -64,7 +65,11 @@ class WordTokenizer:
             self.known.clear()
             fresh = {word for words in split for word in words}
         self._learn(fresh)
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4") for words in split]
+        found = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4") for words in split]
+        for word in fresh:
+            if len(word) > SHORT_WORD:
+                del self.known[word]
+        return found
 
     def _learn(self, fresh: set[bytes]) -> None:
         plain, other = [], []
@@ -119,8 +124,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _tokenizer(tokenizer)
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                rows = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 500):
+                rows = batch.slice(at, 500)
                 owner, start, length, total, tokens = [], [], [], [], []
                 texts = [text or "" for text in rows.column("text").to_pylist()]
                 for row, ids in enumerate(words.ids(texts)):
