@@ -85,12 +85,12 @@ def parse_ids(text: Column) -> Column:
     """Parse stored hit-list text into an int array, order and repeats kept.
 
     One trailing CR is removed first; '' is the empty list. Null, '(null)' or any
-    piece that is not a decimal integer gives null.
+    piece that is not a decimal integer, or does not fit an int, gives null.
     """
     t = strip_one_trailing_cr(text)
     pieces = F.split(t, ",", -1)
-    all_ints = F.forall(pieces, lambda s: s.rlike(r"^[0-9]{1,9}\z") | s.rlike(r"^-[0-9]{1,9}\z"))
-    as_ints = F.transform(pieces, lambda s: s.cast("int"))
+    all_ints = F.forall(pieces, lambda s: s.rlike(r"^-?[0-9]+\z") & s.try_cast("int").isNotNull())
+    as_ints = F.transform(pieces, lambda s: s.try_cast("int"))
     return (
         F.when(t.isNull() | (t == "(null)"), F.lit(None))
         .when(t == "", F.array().cast("array<int>"))

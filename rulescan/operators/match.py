@@ -176,7 +176,9 @@ def event_ends(line: Column, regex: Column, lookbehind: Column, short_repeat: in
     if floor is not None:
         bound = F.greatest(bound, floor)
     bounded = F.regexp_replace(lookbehind, LENGTH_MARK, bound.cast("string"))
-    pieces = F.split(line, F.concat(F.lit("(?<="), bounded, F.lit(")")), -1)
+    # Java measures a look-behind in UTF-16 units unless the pattern holds a character
+    # beyond U+FFFF; one repeated zero times makes it count characters.
+    pieces = F.split(line, F.concat(F.lit("(?<=(?:\U0001F600){0}"), bounded, F.lit(")")), -1)
     lengths = F.transform(F.slice(pieces, 1, F.size(pieces) - 1), lambda s: F.length(s))
     by_split = _running_sums(lengths)
 

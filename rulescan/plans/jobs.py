@@ -191,7 +191,7 @@ def standalone_scan_job(spark: SparkSession, folder: str, dataset: str = DEFAULT
     """
     rules, _ = prepared_rules(
         tables(spark, folder, "rule_lines")[0], rule_set, unit="byte", id_mode="dense", id_base=1,
-        flags="dotall_multiline", on_bad_rule="fail",
+        flags="dotall_multiline", on_bad_rule="fail", checks="syntax",
     )
     rules = rules.cache()
     files = _files(spark, folder, dataset)
@@ -290,7 +290,10 @@ def multi_dataset_job(spark: SparkSession, folder: str, rule_set: str = DEFAULT_
     files = _files(spark, folder, None).withColumn("dataset", dataset_label(F.col("path")))
     lines = balanced_file_lines(file_lines(files, newline="strip_crlf"), files).withColumnRenamed("dataset", "label")
     hits = join_rules(lines, rules).groupBy("label", "rule_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    totals = lines.groupBy("label").agg(F.count(F.lit(1)).alias("n_total"))
+    counts = lines.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    # A label whose files are all empty has no lines, but is still reported.
+    labels = files.select(F.col("dataset").alias("label")).distinct()
+    totals = labels.join(counts, "label", "left").select("label", F.coalesce("n", F.lit(0)).alias("n_total"))
     # Every label meets every accepted rule: the rule ids come in as one
     # scalar-subquery array (bounded by the rule file), exploded per label.
     rule_ids = rules.agg(F.array_sort(F.collect_list("rule_id"))).scalar()
