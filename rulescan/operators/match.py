@@ -9,7 +9,9 @@ cheap test is always first.
 
 A rule table larger than ``max_broadcast_rules`` is split into slices of that
 size, each broadcast on its own, and the slice joins are unioned, so no
-broadcast grows with the rule file.
+broadcast grows with the rule file. Rules that repeat a group of alternatives
+would overflow the stack of Java's engine on a long line; where a run accepts
+them, another engine matches them (``repeated_groups``).
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rulescan.functions.patterns import LENGTH_MARK, SHORT_REPEAT
+from rulescan.operators.repeated_groups import repeated_group_hits
 
 MAX_BROADCAST_RULES = 20_000
 
@@ -74,12 +77,20 @@ def join_rules(
     max_broadcast_rules: int = MAX_BROADCAST_RULES,
     spread_input: bool = True,
 ) -> DataFrame:
-    """Every (line row, rule) where the rule matches; with ``how='left'`` lines
-    without a hit are kept once with a null ``rule_id``.
+    """Every (line row, rule) where the rule matches; with ``how='left'`` every
+    line is in the result, with a null ``rule_id`` if no rule matches it.
 
     ``rules`` needs ``rule_id``, ``regex`` and ``lit`` (see ``prepared_rules``).
-    The result carries all line columns plus ``rule_id``.
+    The result carries all line columns plus ``rule_id``. When the rules are
+    matched in several parts, ``how='left'`` may give a line a null ``rule_id``
+    next to its hits, so that the text is never shuffled to find out.
     """
+    repeated = []
+    if "repeated_group" in rules.columns:
+        # At most one rule file; its patterns go to the tasks with the function.
+        apart = rules.filter(F.col("repeated_group").isNotNull()).select("rule_id", "repeated_group")
+        repeated = [tuple(r) for r in apart.collect()]
+        rules = rules.filter(F.col("repeated_group").isNull())
     has_ci = "lit_ci" in rules.columns
     rule_cols = rules.select(
         F.col("rule_id").alias("rule_id"), F.col("regex").alias("_regex"), F.col("lit").alias("_lit"),
@@ -95,22 +106,16 @@ def join_rules(
     lit_ci = F.col("_lit_ci") if use_ci else None
     if use_ci:
         lines = lines.withColumn("_lower", F.lower(line_c))
-    if how == "inner" or len(slices) == 1:
-        parts = []
-        for s in slices:
-            cond = match_condition(line_c, F.col("_regex"), F.col("_lit"), lower, lit_ci)
-            parts.append(lines.join(F.broadcast(s), cond, how).drop("_regex", "_lit", "_lit_ci", "_lower"))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-    # Left join over several slices: inner joins unioned, plus the lines that hit
-    # nothing in any slice.
-    hits = join_rules(lines, rules, how="inner", line_col=line_col,
-                      max_broadcast_rules=max_broadcast_rules, spread_input=False)
-    key_cols = [c for c in lines.columns if c != "_lower"]
-    missing = lines.drop("_lower").join(hits.select(*key_cols).distinct(), key_cols, "left_anti")
-    return hits.unionByName(missing.withColumn("rule_id", F.lit(None).cast("int")))
+    cond = match_condition(line_c, F.col("_regex"), F.col("_lit"), lower, lit_ci)
+    out = None
+    for s in slices:
+        # The first part keeps every line of a left join; the others only add hits.
+        part = lines.join(F.broadcast(s), cond, how if out is None else "inner")
+        part = part.drop("_regex", "_lit", "_lit_ci", "_lower")
+        out = part if out is None else out.unionByName(part)
+    if repeated:
+        out = out.unionByName(repeated_group_hits(lines.drop("_lower"), repeated, line_col))
+    return out
 
 
 def match_pairs(lines: DataFrame, rules: DataFrame, key: str = "line_id",
@@ -192,22 +197,28 @@ def event_ends(line: Column, regex: Column, lookbehind: Column, short_repeat: in
     return F.when(lookbehind.isNotNull(), by_split).otherwise(by_probe)
 
 
-def match_events(pairs_with_line: DataFrame, rules: DataFrame, line_col: str = "line") -> DataFrame:
-    """One row per (pair, end_offset): every position right after which some
-    match of the rule ends, counting from 1, from any start.
+def with_event_ends(pairs_with_line: DataFrame, rules: DataFrame, line_col: str = "line") -> DataFrame:
+    """Add ``ends``: every position right after which some match of the rule
+    ends, counting from 1, from any start, ascending.
 
     Works only on pairs that already match, so the cost is paid where there
     is a hit. Offsets are in the unit of the line column (code points, or
-    bytes on byte-mode lines). Rules that match the empty string must be
-    refused before (``reject_empty_matchers``).
+    bytes on byte-mode lines). ``ends`` is null for rules that match the empty
+    string, which would end everywhere, and for a row without a rule.
     """
-    r = rules.select(
+    r = rules.filter(~F.col("matches_empty")).select(
         "rule_id", F.col("regex").alias("_regex"), F.col("lookbehind").alias("_lb"),
         F.col("long_probes").alias("_probes"), F.col("repeat_floor").alias("_floor"),
     )
     if r.count() <= MAX_BROADCAST_RULES:
         r = F.broadcast(r)
-    joined = pairs_with_line.join(r, "rule_id")
+    joined = pairs_with_line.join(r, "rule_id", "left")
     ends = event_ends(F.col(line_col), F.col("_regex"), F.col("_lb"), SHORT_REPEAT,
                       F.col("_probes"), F.col("_floor"))
-    return joined.select(*pairs_with_line.columns, F.explode(ends).alias("end_offset"))
+    return joined.select(*pairs_with_line.columns, F.when(F.col("_regex").isNotNull(), ends).alias("ends"))
+
+
+def match_events(pairs_with_line: DataFrame, rules: DataFrame, line_col: str = "line") -> DataFrame:
+    """One row per (pair, end_offset), see ``with_event_ends``."""
+    found = with_event_ends(pairs_with_line, rules, line_col)
+    return found.select(*pairs_with_line.columns, F.explode("ends").alias("end_offset"))

@@ -25,7 +25,6 @@ from rulescan.functions.patterns import (
     lookbehind_template,
     repeat_floor,
     required_literal,
-    factor_literal_alternations,
     required_literal_ci,
     trim_leading_repeats,
 )
@@ -41,6 +40,13 @@ FLAG_PREFIX = {
     "dotall_multiline": "(?dsm)",
 }
 
+# The same for engines that know no (?d): there LF alone ends a line anyway.
+PLAIN_FLAG_PREFIX = {
+    "none": "",
+    "dotall": "(?s)",
+    "dotall_multiline": "(?sm)",
+}
+
 
 class RuleError(ValueError):
     """Raised when a run must not start because of its rules."""
@@ -78,7 +84,7 @@ def _literal_ci_udf(patterns: pd.Series) -> pd.Series:
 
 @F.pandas_udf(T.StringType())
 def _matching_form_udf(patterns: pd.Series) -> pd.Series:
-    return patterns.map(lambda p: None if p is None else factor_literal_alternations(trim_leading_repeats(p)))
+    return patterns.map(trim_leading_repeats)
 
 
 @F.pandas_udf(T.StringType())
@@ -301,10 +307,12 @@ def prepared_rules(
     empty string (needed when every match end is reported); ``pattern_cut``
     'cr' cuts at the first CR, 'cr_nul' also at the first NUL, 'none' keeps the
     line whole; ``checks`` 'standard' refuses empty, over-long, bad and unsafe
-    rules, 'syntax' only bad and unsafe ones (an empty rule then matches every
-    line). ``accepted`` also carries ``lookbehind``, the rule in the form that
+    rules, 'syntax' only bad ones (an empty rule then matches every line).
+    ``accepted`` also carries ``lookbehind``, the rule in the form that
     ``match_events`` splits lines with (null when Java cannot hold it in a
-    look-behind).
+    look-behind), ``matches_empty``, and, with the basic dialect or 'syntax'
+    checks, ``repeated_group``: the text of a rule that ``join_rules`` must keep
+    away from Java's engine (``is_unsafe``), null for all others.
     """
     df = rule_lines.filter(F.col("rule_set") == rule_set)
     raw = F.col("pattern")
@@ -324,22 +332,14 @@ def prepared_rules(
         # Over bytes, every byte of the rule is one literal of the dialect.
         text = as_byte_chars(F.col("pattern")) if unit == "byte" else F.col("pattern")
         java = _basic_udf(text)
-        # A translation that still repeats a group holding | or a quantifier
-        # would recurse once per repeat in Java's engine and can overflow the
-        # stack on a long line, which ends the executor; it is refused.
         rules = rules.withColumn("java", java).withColumn(
             "reason",
-            F.when(F.length("pattern") == 0, F.lit("empty"))
-            .when(F.col("java").isNull(), F.lit("bad_pattern"))
-            .when(_unsafe_udf(F.col("java")), F.lit("unsafe")),
+            F.when(F.length("pattern") == 0, F.lit("empty")).when(F.col("java").isNull(), F.lit("bad_pattern")),
         )
         source = F.col("java")
     elif checks == "syntax":
         p = F.col("pattern")
-        rules = rules.withColumn(
-            "reason",
-            F.when(~java_compiles(p), F.lit("bad_pattern")).when(_unsafe_udf(p), F.lit("unsafe")),
-        )
+        rules = rules.withColumn("reason", F.when(~java_compiles(p), F.lit("bad_pattern")))
         source = p
     else:
         rules = checked_rules(rules).drop("status")
@@ -357,9 +357,8 @@ def prepared_rules(
         regex = body
     else:
         regex = F.concat(F.lit(FLAG_PREFIX[flags]), body)
-    # The matching form drops what a leading repeat adds nothing to and writes
-    # word lists as prefix trees (same hits, same match ends); checks and
-    # reports keep the rule as written.
+    # The matching form drops what a leading repeat adds nothing to (same hits,
+    # same match ends); checks and reports keep the rule as written.
     rules = rules.withColumn("regex", _matching_form_udf(regex)).withColumn("lit", _literal_udf(body)).withColumn(
         "lit_ci", _literal_ci_udf(body)
     )
@@ -370,9 +369,15 @@ def prepared_rules(
     rules = rules.withColumn("long_probes", _long_probes_udf(F.col("regex"))).withColumn(
         "repeat_floor", _repeat_floor_udf(F.col("regex"))
     )
-    accepted = rules.filter(F.col("reason").isNull()).select(
-        "rule_id", "pattern", "regex", "lit", "lit_ci", "lookbehind", "long_probes", "repeat_floor"
-    )
+    rules = rules.withColumn("matches_empty", F.when(F.col("reason").isNull(), F.regexp_like(F.lit(""), source)))
+    columns = ["rule_id", "pattern", "regex", "lit", "lit_ci", "lookbehind", "long_probes", "repeat_floor",
+               "matches_empty"]
+    if dialect == "basic" or checks == "syntax":
+        rules = rules.withColumn(
+            "repeated_group", F.when(_unsafe_udf(source), F.concat(F.lit(PLAIN_FLAG_PREFIX[flags]), body))
+        )
+        columns.append("repeated_group")
+    accepted = rules.filter(F.col("reason").isNull()).select(*columns)
     rejected = rules.filter(F.col("reason").isNotNull()).select("rule_id", "pattern", "reason")
     if on_bad_rule == "fail":
         bad = rejected.limit(5).collect()

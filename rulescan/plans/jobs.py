@@ -3,11 +3,10 @@ rules and an appended metrics row out.
 
 Each matcher profile differs only in how lines and rules are read and what a
 hit is; the plan is the same. Lines are matched under their (file_id,
-line_no) key, the per-line result is grouped on narrow key rows (the text is
-never shuffled), and only then does each line get its dense ``line_id`` from
-a table with one row per file. The result is written once as a Parquet table
-(that write is the timed match stage and cuts the lineage), and the ordered
-text file and the metrics row are derived from that table.
+line_no) key and grouped on narrow key rows. That per-line result is written
+first: the write is the timed match stage, and the only time the contents are
+read. Each line then gets its dense ``line_id`` from the stored rows, and the
+ordered text file and the metrics row are derived from the table with ids.
 """
 
 from __future__ import annotations
@@ -19,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulescan.functions.columns import ids_csv
-from rulescan.operators.match import hit_lists, join_rules, match_events
+from rulescan.operators.match import hit_lists, join_rules, with_event_ends
 from rulescan.operators.ordering import exclusive_running_sum
 from rulescan.operators.rules import RuleError, prepared_rules
 from rulescan.plans.common import DEFAULT_DATASET, DEFAULT_RULE_SET, standard_rules, tables
@@ -34,6 +33,7 @@ from rulescan.sinks.files import (
 from rulescan.sources.lines import (
     balanced_file_lines,
     dataset_label,
+    file_line_counts,
     file_lines,
     lines_from_column,
     with_line_id,
@@ -48,6 +48,7 @@ class RunResult:
 
     def __init__(self, folder: str):
         self.folder = folder
+        self.matched = f"{folder}/matched"
         self.table = f"{folder}/result"
         self.text = f"{folder}/text"
         self.rejected = f"{folder}/rejected_rules"
@@ -61,8 +62,8 @@ def _files(spark: SparkSession, folder: str, dataset: str | None) -> DataFrame:
     return files
 
 
-def _fail_on_empty(lines: DataFrame) -> None:
-    if lines.limit(1).count() == 0:
+def _fail_on_empty(files: DataFrame) -> None:
+    if files.filter(F.col("n_bytes") > 0).limit(1).count() == 0:
         raise RuleError("no input lines")
 
 
@@ -105,9 +106,12 @@ def read_metrics(spark: SparkSession, folder: str, label: bool) -> DataFrame:
     return read_csv_rows(spark, folder, metric_schema(label))
 
 
-def _with_ids(per_line: DataFrame, files: DataFrame) -> DataFrame:
-    """Dense 0-based line ids (files in path order) on per-line result rows."""
-    return with_line_id(per_line, files).drop(*KEY)
+def _write_matched(per_line: DataFrame, files: DataFrame, run: RunResult) -> float:
+    """Match and store the per-line rows, then store them with their line ids; the seconds of the match."""
+    elapsed = _timed_write(per_line, run.matched)
+    matched = per_line.sparkSession.read.parquet(run.matched)
+    with_line_id(matched, files).select("line_id", *matched.drop(*KEY).columns).write.parquet(run.table)
+    return elapsed
 
 
 # ------------------------------------------------------------------ CPU mode
@@ -133,15 +137,15 @@ def cpu_scan_job(spark: SparkSession, folder: str, dataset: str = DEFAULT_DATASE
     rules = rules.cache()
     files = _files(spark, folder, dataset)
     lines = balanced_file_lines(file_lines(files, newline="cut_at_cr", cut_nul=True, unit="byte"), files)
-    pairs = join_rules(lines, rules).select(*KEY, "rule_id", "line")
-    events = match_events(pairs, rules).select(*KEY, F.struct("end_offset", "rule_id").alias("_e"))
-    every_line = lines.select(*KEY, F.lit(None).cast(events.schema["_e"].dataType).alias("_e"))
-    per_line = events.unionByName(every_line).groupBy(*KEY).agg(
-        F.transform(F.array_sort(F.collect_list("_e")), lambda e: e["rule_id"]).alias("ids")
+    pairs = join_rules(lines, rules, how="left", spread_input=False).select(*KEY, "rule_id", "line")
+    rule_id = F.col("rule_id")
+    events = F.transform("ends", lambda end: F.struct(end.alias("end"), rule_id.alias("rule_id")))
+    per_line = with_event_ends(pairs, rules).select(*KEY, events.alias("events")).groupBy(*KEY).agg(
+        F.array_sort(F.flatten(F.collect_list("events"))).alias("events")
     )
-    result = _with_ids(per_line, files).select("line_id", ids_csv(F.col("ids")).alias("ids"))
     run = RunResult(out or new_folder(spark, "cpu_scan"))
-    elapsed = _timed_write(result, run.table)
+    ids = ids_csv(F.transform("events", lambda e: e["rule_id"]))
+    elapsed = _write_matched(per_line.select(*KEY, ids.alias("ids")), files, run)
     n_bytes = files.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
     n_events = F.when(F.col("ids") == "", 0).otherwise(F.size(F.split("ids", ",")))
     return _finish(spark, run, elapsed, "ids", n_bytes, n_events, None, threads, rejected, metrics_folder)
@@ -164,10 +168,9 @@ def gpu_scan_job(spark: SparkSession, folder: str, dataset: str = DEFAULT_DATASE
     rules = rules.cache()
     files = _files(spark, folder, dataset)
     lines = balanced_file_lines(file_lines(files, newline="cut_at_cr", cut_nul=True), files)
-    per_line = hit_lists(lines, rules, key=KEY)
-    result = _with_ids(per_line, files).select("line_id", ids_csv(F.col("ids")).alias("ids"))
+    per_line = hit_lists(lines, rules, key=KEY, spread_input=False)
     run = RunResult(out or new_folder(spark, "gpu_scan"))
-    elapsed = _timed_write(result, run.table)
+    elapsed = _write_matched(per_line.select(*KEY, ids_csv(F.col("ids")).alias("ids")), files, run)
     n_bytes = files.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
     n_pairs = F.when(F.col("ids") == "", 0).otherwise(F.size(F.split("ids", ",")))
     return _finish(spark, run, elapsed, "ids", n_bytes, n_pairs, matcher_name, None,
@@ -185,7 +188,7 @@ def standalone_scan_job(spark: SparkSession, folder: str, dataset: str = DEFAULT
     One trailing CR per line is removed and a line is cut at its first NUL;
     a line over ``piece_bytes`` bytes becomes consecutive pieces, each a line
     of its own. Empty rules are dropped and the rest numbered 1, 2, 3...; any
-    invalid or unsafe rule fails the run before anything is written. Writes
+    invalid rule fails the run before anything is written. Writes
     the id text in line order and one metrics row (bytes = sum of line
     lengths, matches = distinct pairs).
     """
@@ -200,13 +203,15 @@ def standalone_scan_job(spark: SparkSession, folder: str, dataset: str = DEFAULT
     last = F.greatest(F.ceil(n / piece_bytes) - 1, F.lit(0)).cast("int")
     pieces = lines.select(*KEY, "path", "dataset", "line", F.explode(F.sequence(F.lit(0), last)).alias("piece"))
     pieces = pieces.withColumn("line", F.substring("line", F.col("piece") * piece_bytes + 1, piece_bytes))
-    per_piece = hit_lists(pieces, rules, key=[*KEY, "piece"], extra=["path", "dataset"])
-    # Pieces renumber the lines, so ids come from ranking the narrow result rows.
-    ranked = exclusive_running_sum(per_piece, ["dataset"], ["path", "file_id", "line_no", "piece"], out="line_id")
-    result = ranked.select("line_id", ids_csv(F.col("ids")).alias("ids"))
+    pieces = pieces.withColumn("n_bytes", F.length("line"))
+    per_piece = hit_lists(pieces, rules, key=[*KEY, "piece"], extra=["path", "dataset", "n_bytes"], spread_input=False)
     run = RunResult(out or new_folder(spark, "standalone_scan"))
-    elapsed = _timed_write(result, run.table)
-    n_bytes = lines.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
+    elapsed = _timed_write(per_piece.withColumn("ids", ids_csv(F.col("ids"))), run.matched)
+    # Pieces renumber the lines, so ids come from ranking the narrow result rows.
+    matched = spark.read.parquet(run.matched)
+    ranked = exclusive_running_sum(matched, ["dataset"], ["path", "file_id", "line_no", "piece"], out="line_id")
+    ranked.select("line_id", "ids").write.parquet(run.table)
+    n_bytes = matched.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
     n_pairs = F.when(F.col("ids") == "", 0).otherwise(F.size(F.split("ids", ",")))
     return _finish(spark, run, elapsed, "ids", n_bytes, n_pairs, None, threads, None, metrics_folder)
 
@@ -229,13 +234,11 @@ def basic_count_job(spark: SparkSession, folder: str, dataset: str = DEFAULT_DAT
     )
     rules = rules.cache()
     files = _files(spark, folder, dataset)
-    lines = balanced_file_lines(file_lines(files, newline="keep_cr", unit="byte"), files)
-    _fail_on_empty(lines)
-    lines = lines.withColumn("line", F.substring("line", 1, max_bytes))
-    per_line = hit_lists(lines, rules, key=KEY)
-    result = _with_ids(per_line, files).select("line_id", F.size("ids").cast("long").alias("n_rules"))
+    _fail_on_empty(files)
+    lines = file_lines(files, newline="keep_cr", unit="byte").withColumn("line", F.substring("line", 1, max_bytes))
+    per_line = hit_lists(balanced_file_lines(lines, files), rules, key=KEY, spread_input=False)
     run = RunResult(out or new_folder(spark, "basic_count"))
-    _timed_write(result, run.table)
+    _write_matched(per_line.select(*KEY, F.size("ids").cast("long").alias("n_rules")), files, run)
     out_df = spark.read.parquet(run.table)
     write_ordered_text(out_df, "line_id", "n_rules", run.text)
     return out_df
@@ -247,7 +250,7 @@ def column_count_job(spark: SparkSession, folder: str, dataset: str = DEFAULT_DA
     distinct matching rules per line.
 
     Every rule line is a rule, kept whole; a blank rule matches every line.
-    Any invalid or unsafe rule fails the run, as does a run without lines.
+    Any invalid rule fails the run, as does a run without lines.
     Writes the counts as text in line order.
     """
     rules, _ = prepared_rules(
@@ -256,12 +259,11 @@ def column_count_job(spark: SparkSession, folder: str, dataset: str = DEFAULT_DA
     )
     rules = rules.cache()
     files = _files(spark, folder, dataset)
+    _fail_on_empty(files)
     lines = balanced_file_lines(file_lines(files, newline="keep_cr"), files)
-    _fail_on_empty(lines)
-    per_line = hit_lists(lines, rules, key=KEY)
-    result = _with_ids(per_line, files).select("line_id", F.size("ids").cast("long").alias("n_rules"))
+    per_line = hit_lists(lines, rules, key=KEY, spread_input=False)
     run = RunResult(out or new_folder(spark, "column_count"))
-    _timed_write(result, run.table)
+    _write_matched(per_line.select(*KEY, F.size("ids").cast("long").alias("n_rules")), files, run)
     out_df = spark.read.parquet(run.table)
     write_ordered_text(out_df, "line_id", "n_rules", run.text)
     return out_df
@@ -289,8 +291,10 @@ def multi_dataset_job(spark: SparkSession, folder: str, rule_set: str = DEFAULT_
     rules, _ = standard_rules(spark, folder, rule_set)
     files = _files(spark, folder, None).withColumn("dataset", dataset_label(F.col("path")))
     lines = balanced_file_lines(file_lines(files, newline="strip_crlf"), files).withColumnRenamed("dataset", "label")
-    hits = join_rules(lines, rules).groupBy("label", "rule_id").agg(F.count(F.lit(1)).alias("n_lines"))
-    counts = lines.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    hits = join_rules(lines, rules, spread_input=False).groupBy("label", "rule_id").agg(
+        F.count(F.lit(1)).alias("n_lines")
+    )
+    counts = file_line_counts(files).groupBy(F.col("dataset").alias("label")).agg(F.sum("n_lines").alias("n"))
     # A label whose files are all empty has no lines, but is still reported.
     labels = files.select(F.col("dataset").alias("label")).distinct()
     totals = labels.join(counts, "label", "left").select("label", F.coalesce("n", F.lit(0)).alias("n_total"))

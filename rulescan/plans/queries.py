@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from rulescan.functions.columns import apply_newline_policy, ids_csv, parse_ids
 from rulescan.operators.match import contains_rule as contains_rule_col
-from rulescan.operators.match import join_rules, match_events as events_of
+from rulescan.operators.match import join_rules, match_events as events_of, with_event_ends
 from rulescan.operators.ordering import exclusive_running_sum, split_even as split_even_op
 from rulescan.operators import rules as R
 from rulescan.plans.common import (
@@ -29,8 +29,8 @@ from rulescan.plans.common import (
 from rulescan.sources.lines import (
     dataset_label as label_of,
     file_lines,
+    line_ids,
     lines_from_column as split_column,
-    with_line_id as add_line_id,
 )
 
 MIB = 1048576.0
@@ -147,13 +147,17 @@ def rule_hit_count(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RUL
 
 def total_hits(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RULE_SET) -> DataFrame:
     """One row: distinct pairs, events, and lines with at least one pair."""
-    pairs = match_pairs(spark, folder, rule_set).select("line_id", F.lit(True).alias("_pair"))
-    events = _events(spark, folder, rule_set).select(F.lit(None).cast("long").alias("line_id"), F.lit(False).alias("_pair"))
-    both = pairs.unionByName(events)
-    return both.agg(
-        F.count(F.when(F.col("_pair"), True)).cast("long").alias("n_pairs"),
-        F.count(F.when(~F.col("_pair"), True)).cast("long").alias("n_events"),
-        F.countDistinct(F.when(F.col("_pair"), F.col("line_id"))).cast("long").alias("n_lines_hit"),
+    rules, _ = standard_rules(spark, folder, rule_set)
+    hits = join_rules(standard_lines(spark, folder), rules).select("line_id", "rule_id", "line")
+    # Copies of a line have equal events, so any one of them stands for the pair.
+    pairs = with_event_ends(hits, rules).groupBy("line_id", "rule_id").agg(F.max(F.size("ends")).alias("n"))
+    per_line = pairs.groupBy("line_id").agg(
+        F.count(F.lit(1)).alias("n_pairs"), F.sum(F.greatest("n", F.lit(0))).alias("n_events")
+    )
+    return per_line.agg(
+        F.coalesce(F.sum("n_pairs"), F.lit(0)).cast("long").alias("n_pairs"),
+        F.coalesce(F.sum("n_events"), F.lit(0)).cast("long").alias("n_events"),
+        F.count(F.lit(1)).cast("long").alias("n_lines_hit"),
     )
 
 
@@ -341,8 +345,7 @@ def read_lines(spark: SparkSession, folder: str, newline: str = "cut_at_cr") ->
 def with_line_id(spark: SparkSession, folder: str) -> DataFrame:
     """Dense 0-based line ids per dataset, files in path order."""
     (files,) = tables(spark, folder, "text_files")
-    lines = file_lines(files).select("file_id", "dataset", "line_no")
-    return add_line_id(lines, files).select("dataset", "line_id", "file_id", "line_no")
+    return line_ids(files)
 
 
 def clean_newlines(spark: SparkSession, folder: str, newline: str = "cut_at_cr") -> DataFrame:
@@ -578,14 +581,16 @@ def run_summary(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RULE_S
     elapsed time."""
     if not elapsed_s > 0:
         raise ValueError("elapsed_s must be > 0")
-    per_ds = run_totals(spark, folder, rule_set).agg(
-        F.sum("n_lines").alias("n_lines"), F.sum("n_bytes").alias("n_bytes"),
-        F.max("n_rules").alias("n_rules"), F.sum("n_pairs").alias("n_pairs"),
+    rules, _ = standard_rules(spark, folder, rule_set)
+    (text_lines,) = tables(spark, folder, "text_lines")
+    lines = text_lines.groupBy("line_id").agg(F.max(F.octet_length("line")).alias("b")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.coalesce(F.sum("b"), F.lit(0)).alias("n_bytes")
     )
-    # The event totals come in as one scalar subquery (a single aggregate row).
-    hits = total_hits(spark, folder, rule_set).select(F.struct("n_events", "n_lines_hit")).scalar()
+    n_rules = rules.agg(F.count(F.lit(1))).scalar()
+    # The hit totals come in as one scalar subquery (a single aggregate row).
+    hits = total_hits(spark, folder, rule_set).select(F.struct("*")).scalar()
     e = F.lit(float(elapsed_s))
-    row = per_ds.select("*", hits["n_events"].alias("n_events"), hits["n_lines_hit"].alias("n_lines_hit"))
+    row = lines.select("*", n_rules.alias("n_rules"), hits.alias("hits")).select("*", "hits.*")
     return row.select(
         F.col("n_lines").cast("long"), F.col("n_bytes").cast("long"), F.col("n_rules").cast("long"),
         F.col("n_pairs").cast("long"), F.col("n_events").cast("long"), F.col("n_lines_hit").cast("long"),

@@ -22,6 +22,7 @@ from rulescan.functions.columns import (
     split_lines,
 )
 from rulescan.operators.ordering import exclusive_running_sum
+from rulescan.session import shared_folder
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,29 +101,45 @@ def file_lines(
     )
 
 
-def file_line_offsets(text_files: DataFrame, dataset: str | None = None) -> DataFrame:
-    """Per file, the id of its first line when a dataset's files are read in path order.
-
-    Works on one row per file (line counts come from the bytes without
-    splitting), so only the file list is ordered, never the text.
-    """
-    files = text_files
-    if dataset is not None:
-        files = files.filter(F.col("dataset") == dataset)
+def file_line_counts(text_files: DataFrame) -> DataFrame:
+    """Lines of each file as (file_id, dataset, path, n_lines), counted in the bytes without splitting."""
     chars = bytes_as_chars(F.col("content"))
     n_lf = F.length(chars) - F.length(F.regexp_replace(chars, "\n", ""))
     n_lines = F.when(F.length(chars) == 0, F.lit(0)).when(chars.endswith("\n"), n_lf).otherwise(n_lf + 1)
-    counts = files.select("file_id", "dataset", "path", n_lines.cast("long").alias("n_lines"))
+    return text_files.select("file_id", "dataset", "path", n_lines.cast("long").alias("n_lines"))
+
+
+def first_line_ids(counts: DataFrame) -> DataFrame:
+    """Add ``first_line_id``: the lines of the dataset's files before this one, in path (byte) order."""
     return exclusive_running_sum(
         counts, ["dataset"], ["path", "file_id"], weight=F.col("n_lines"), out="first_line_id"
-    ).select("file_id", "first_line_id", "n_lines")
+    )
 
 
-def with_line_id(lines: DataFrame, text_files: DataFrame, dataset: str | None = None) -> DataFrame:
-    """Add ``line_id``: dense 0-based position over a dataset's lines, files in
-    path (byte) order and lines in file order."""
-    offsets = file_line_offsets(text_files, dataset)
-    return lines.join(offsets.select("file_id", "first_line_id"), "file_id").withColumn(
+def line_ids(text_files: DataFrame) -> DataFrame:
+    """Every line of the files as (dataset, line_id, file_id, line_no).
+
+    ``line_id`` is the dense 0-based position over the dataset's lines, files in
+    path order. The contents are read once, to count lines; the ids follow from
+    the counts.
+    """
+    shared_folder(text_files.sparkSession)
+    counted = first_line_ids(file_line_counts(text_files).checkpoint())
+    last = F.col("n_lines") - 1
+    lines = counted.filter("n_lines > 0").select(
+        "dataset", "first_line_id", "file_id", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("line_no")
+    )
+    return lines.select("dataset", (F.col("first_line_id") + F.col("line_no")).alias("line_id"), "file_id", "line_no")
+
+
+def with_line_id(results: DataFrame, text_files: DataFrame) -> DataFrame:
+    """Add ``line_id`` (see ``line_ids``) to stored rows, at least one for each (file_id, line_no).
+
+    The line counts come from the rows themselves, so no file content is read.
+    """
+    counts = results.groupBy("file_id").agg((F.max("line_no") + 1).alias("n_lines"))
+    files = counts.join(text_files.select("file_id", "dataset", "path"), "file_id")
+    return results.join(first_line_ids(files).select("file_id", "first_line_id"), "file_id").withColumn(
         "line_id", (F.col("first_line_id") + F.col("line_no")).cast("long")
     ).drop("first_line_id")
 

@@ -74,12 +74,20 @@ def test_standalone_splits_long_lines(spark, tables):
     assert rows_of(out) == [(0, ""), (1, "1"), (2, "1"), (3, "2")]
 
 
-def test_standalone_fails_on_unsafe_rule(spark, tables):
-    folder = tables.text_files([("edge_proxy", "/d/a.txt", b"ab\n")]).rule_lines(["(a|b)+"]).folder
+def test_standalone_fails_on_invalid_rule(spark, tables):
+    folder = tables.text_files([("edge_proxy", "/d/a.txt", b"ab\n")]).rule_lines(["(a|b"]).folder
     with pytest.raises(RuleError):
         jobs.standalone_scan_job(spark, folder)
 
 
+def test_repeated_groups_match_lines_of_any_length(spark, tables):
+    content = b"abcd" * 12_000 + b"e\nabcd\nzz\xff\n"
+    rules = ["(ab|cd)+e", "^(a|b|cd)*$", "(ab|\\x{63}d)+", "(?=a)(ab|cd)+e"]
+    folder = tables.text_files([("edge_proxy", "/d/a.txt", content)]).rule_lines(rules).folder
+    assert rows_of(jobs.standalone_scan_job(spark, folder)) == [(0, "1,3,4"), (1, "2,3"), (2, "")]
+    assert rows_of(jobs.column_count_job(spark, folder)) == [(0, 3), (1, 2), (2, 0)]
+
+
 def test_basic_count_job(spark, tables):
     # Made-up lines: a CR kept inside, a NUL, a long line cut to 5 bytes.
     content = b"a$b\r\nxb\nab\x00c\nzzzzzab\n"

@@ -151,7 +151,7 @@ def test_split_rule_table_gives_same_pairs(spark, tables):
     lines = [f"w{i} a{i % 5} {i}" for i in range(200)]
     rules = [f"a{j}" for j in range(5)] + ["\\d{2}", "w1"]
     folder = tables.text_lines(lines).rule_lines(rules).folder
-    from rulescan.operators.match import join_rules
+    from rulescan.operators.match import hit_lists, join_rules
     from rulescan.plans.common import standard_rules
 
     accepted, _ = standard_rules(spark, folder)
@@ -159,10 +159,9 @@ def test_split_rule_table_gives_same_pairs(spark, tables):
     whole = rows_of(join_rules(lines_df, accepted).select("line_id", "rule_id"))
     sliced = rows_of(join_rules(lines_df, accepted, max_broadcast_rules=2).select("line_id", "rule_id"))
     assert whole == sliced
-    left = join_rules(lines_df, accepted, how="left", max_broadcast_rules=2)
-    assert left.filter(F.col("rule_id").isNull()).count() == len(
-        {i for i in range(200)} - {lid for lid, _ in whole}
-    )
+    lists = hit_lists(lines_df, accepted, max_broadcast_rules=2)
+    assert lists.count() == 200
+    assert rows_of(lists.select("line_id", F.explode("ids"))) == whole
 
 
 def test_event_ends_past_the_short_repeat_bound(spark, tables):

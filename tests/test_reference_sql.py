@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from rulescan.plans import queries as q
 from rulescan.plans import reference_sql as sql
-from rulescan.functions.patterns import factor_literal_alternations, trim_leading_repeats
 from rulescan.operators.match import join_rules
 from rulescan.operators.rules import prepared_rules
 from rulescan.plans.common import standard_rules
@@ -95,36 +94,6 @@ def test_pairs_equal_brute_force(spark, data_dir, rule_set):
         assert got == _brute_pairs(spark, folder, rule_set), folder
 
 
-def _word_list_rewritten(pattern):
-    trimmed = trim_leading_repeats(pattern)
-    return factor_literal_alternations(trimmed) != trimmed
-
-
-@pytest.mark.parametrize("rule_set", ["watch_256", "watch_2000"])
-def test_word_list_rules_equal_brute_force(spark, data_dir, rule_set):
-    # The rules whose word lists are matched as prefix trees are all over the
-    # standard length limit, so they are taken with syntax checks only (as the
-    # column count run does): each must hit exactly the lines the rule as
-    # written hits.
-    n_expected = 0
-    for folder in _folders(data_dir):
-        rule_lines = spark.read.parquet(f"{folder}/rule_lines.parquet")
-        rules, _ = prepared_rules(rule_lines, rule_set, checks="syntax")
-        rules = rules.cache()
-        kept = [r for r in rules.collect() if _word_list_rewritten(r.pattern)]
-        assert kept, folder
-        lines = spark.read.parquet(f"{folder}/text_lines.parquet").select("line_id", "line")
-        got = join_rules(lines, rules.filter(F.col("rule_id").isin([r.rule_id for r in kept])))
-        expect = reduce(lambda a, b: a.unionByName(b), [
-            lines.filter(F.col("line").rlike("(?d)" + r.pattern)).select("line_id", F.lit(r.rule_id).alias("rule_id"))
-            for r in kept
-        ])
-        expect_rows = {tuple(r) for r in expect.distinct().collect()}
-        assert {tuple(r) for r in got.select("line_id", "rule_id").distinct().collect()} == expect_rows, folder
-        n_expected += len(expect_rows)
-    assert n_expected > 0
-
-
 def test_per_line_results_agree(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     pairs = q.match_pairs(spark, folder).count()
