@@ -45,7 +45,7 @@ def match_condition(line: Column, regex: Column, lit: Column,
     return F.coalesce(guarded, F.lit(False))
 
 
-def _rule_slices(rules: DataFrame, max_broadcast_rules: int) -> list[DataFrame]:
+def rule_slices(rules: DataFrame, max_broadcast_rules: int) -> list[DataFrame]:
     """The rule table as one or more slices, each small enough to broadcast."""
     n = rules.count()
     if n <= max_broadcast_rules:
@@ -96,7 +96,7 @@ def join_rules(
         F.col("rule_id").alias("rule_id"), F.col("regex").alias("_regex"), F.col("lit").alias("_lit"),
         (F.col("lit_ci") if has_ci else F.lit("")).alias("_lit_ci"),
     )
-    slices = _rule_slices(rule_cols, max_broadcast_rules)
+    slices = rule_slices(rule_cols, max_broadcast_rules)
     if spread_input:
         lines = spread(lines)
     line_c = F.col(line_col)

@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rulescan.functions.columns import ids_csv
+from rulescan.functions.columns import NUL, apply_newline_policy, cut_at, ids_csv
 from rulescan.operators.match import hit_lists, join_rules, with_event_ends
 from rulescan.operators.ordering import exclusive_running_sum
 from rulescan.operators.rules import RuleError, prepared_rules
@@ -36,6 +36,8 @@ from rulescan.sources.lines import (
     file_line_counts,
     file_lines,
     lines_from_column,
+    lines_from_paths,
+    rule_lines_from_path,
     with_line_id,
 )
 
@@ -269,6 +271,44 @@ def column_count_job(spark: SparkSession, folder: str, dataset: str = DEFAULT_DA
     return out_df
 
 
+# ------------------------------------------------------------- runs from paths
+
+def scan_paths(spark: SparkSession, text_paths: str | list[str], rule_path: str, out: str | None = None) -> DataFrame:
+    """Text files of any size and a rule file on disk in; one id list for each line out.
+
+    Lines and rules are cut at their first CR or NUL; a file's dataset is its name
+    without the extension. Under ``out`` go the id text of each dataset in line
+    order (``text/dataset=...``), the refused rules and one metrics row for each
+    dataset. The time of the run is shared out by the bytes of the datasets.
+    """
+    (rule_set,) = rule_lines_from_path(spark, rule_path).select("rule_set").first()
+    rules, rejected = prepared_rules(rule_lines_from_path(spark, rule_path), rule_set, pattern_cut="cr_nul")
+    cleaned = cut_at(apply_newline_policy(F.col("line"), "cut_at_cr"), NUL)
+    lines = lines_from_paths(spark, text_paths).select(
+        dataset_label(F.col("path")).alias("dataset"), "line_no", cleaned.alias("line"),
+        F.octet_length("line").alias("n_bytes"),
+    )
+    per_line = hit_lists(lines, rules.cache(), key=["dataset", "line_no"], extra=["n_bytes"], spread_input=False)
+    run = RunResult(out or new_folder(spark, "path_scan"))
+    elapsed = _timed_write(per_line.withColumn("n", F.size("ids")).withColumn("ids", ids_csv(F.col("ids"))), run.table)
+    rejected.write.parquet(run.rejected)
+    result = spark.read.parquet(run.table)
+    in_order = result.orderBy("dataset", "line_no").select("dataset", F.col("ids").alias("value"))
+    in_order.write.partitionBy("dataset").text(run.text)
+    totals = result.groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.sum("n_bytes").alias("n_bytes"), F.sum("n").alias("n_pairs")
+    )
+    all_bytes = result.agg(F.sum("n_bytes")).scalar()
+    seconds = F.greatest(F.lit(elapsed) * F.try_divide("n_bytes", all_bytes), F.lit(1e-9))
+    append_csv_rows(totals.select(
+        "dataset", (F.col("n_lines") / seconds).alias("throughput_input_per_sec"),
+        (F.col("n_bytes") / MIB / seconds).alias("throughput_mbytes_per_sec"),
+        (F.col("n_pairs") / seconds).alias("throughput_match_per_sec"),
+        (1000.0 * seconds / F.col("n_lines")).alias("latency_ms"),
+    ), run.metrics)
+    return result.select("dataset", "line_no", "ids")
+
+
 # ------------------------------------------------------------- other runs
 
 def document_scan_job(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RULE_SET,

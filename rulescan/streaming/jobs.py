@@ -8,15 +8,21 @@ where it stopped, with no hit missing or counted twice:
 
 * ``stream_match_job`` appends hit pairs through the file sink, whose commit
   log makes each micro-batch land exactly once;
-* ``stream_rule_counts`` and ``stream_hit_lists`` write each micro-batch's
-  updated rows under its batch id (a retried batch overwrites its own
-  folder), and the current table is the latest row per key.
+* ``stream_hit_lists`` writes each micro-batch's lines under its batch id (a
+  retried batch overwrites its own folder). A line is in one batch only, so the
+  table holds one row for each line however many batches there were;
+* ``stream_rule_counts`` writes the whole small table of counts with each
+  micro-batch, and the newest one is the current table.
+
+With ``once=False`` a job returns its running query, to be stopped by the caller;
+``rule_counts_table`` and ``hit_lists_table`` read what it has written so far.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from rulescan.functions.columns import ids_csv
 from rulescan.operators.match import hit_lists, join_rules
@@ -58,7 +64,7 @@ def _prepare(spark: SparkSession, folder: str, rule_set: str, run_folder: str |
     return rules, run
 
 
-def _run(query_builder, run: StreamRun, once: bool) -> None:
+def _run(query_builder, run: StreamRun, once: bool) -> StreamingQuery:
     writer = query_builder.option("checkpointLocation", run.checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="10 seconds")
     query = writer.start()
@@ -66,12 +72,7 @@ def _run(query_builder, run: StreamRun, once: bool) -> None:
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
-
-
-def _latest(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Latest row per key over the batch-id folders."""
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch_id")
+    return query
 
 
 def _batch_writer(path: str, build):
@@ -83,20 +84,20 @@ def _batch_writer(path: str, build):
 
 def stream_match_job(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RULE_SET,
                      source: str | None = None, run_folder: str | None = None,
-                     once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                     once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
     """Append every matching (dataset, line_id, rule_id) of the streamed lines
     to a Parquet table; returns the table once the available input is in."""
     source = source or f"{folder.rstrip('/')}/text_lines.parquet"
     rules, run = _prepare(spark, folder, rule_set, run_folder, "stream_match")
     lines = _line_stream(spark, source, max_files_per_trigger)
     pairs = join_rules(lines, rules, spread_input=False).select("dataset", "line_id", "rule_id")
-    _run(pairs.writeStream.format("parquet").option("path", run.output).outputMode("append"), run, once)
-    return spark.read.parquet(run.output)
+    query = _run(pairs.writeStream.format("parquet").option("path", run.output).outputMode("append"), run, once)
+    return spark.read.parquet(run.output) if once else query
 
 
 def stream_rule_counts(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RULE_SET,
                        source: str | None = None, run_folder: str | None = None,
-                       once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                       once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
     """Running count of distinct matching lines per (dataset, rule) over the
     streamed lines; returns the current table."""
     source = source or f"{folder.rstrip('/')}/text_lines.parquet"
@@ -105,23 +106,23 @@ def stream_rule_counts(spark: SparkSession, folder: str, rule_set: str = DEFAULT
     counts = join_rules(lines, rules, spread_input=False).groupBy("dataset", "rule_id").agg(
         F.count(F.lit(1)).alias("n_lines")
     )
-    sink = counts.writeStream.outputMode("update").foreachBatch(_batch_writer(run.output, lambda b: b))
-    _run(sink, run, once)
-    return rule_counts_table(spark, run.output)
+    sink = counts.writeStream.outputMode("complete").foreachBatch(_batch_writer(run.output, lambda b: b))
+    query = _run(sink, run, once)
+    return rule_counts_table(spark, run.output) if once else query
 
 
 def rule_counts_table(spark: SparkSession, output: str) -> DataFrame:
     """Current (dataset, rule_id, n_lines) of a ``stream_rule_counts`` output."""
-    return _latest(spark.read.parquet(output), ["dataset", "rule_id"]).select(
-        "dataset", F.col("rule_id").cast("int"), F.col("n_lines").cast("long")
-    )
+    batches = spark.read.parquet(output)
+    newest = batches.agg(F.max("batch_id")).scalar()
+    return batches.where(F.col("batch_id") == newest).select("dataset", F.col("rule_id").cast("int"), "n_lines")
 
 
 def stream_hit_lists(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RULE_SET,
                      source: str | None = None, run_folder: str | None = None,
-                     once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per-line hit lists kept current while lines stream in, keyed (upserted)
-    by line_id; returns the current table."""
+                     once: bool = True, max_files_per_trigger: int | None = None) -> DataFrame | StreamingQuery:
+    """Per-line hit lists kept current while lines stream in, one row for each
+    line_id; returns the current table."""
     source = source or f"{folder.rstrip('/')}/text_lines.parquet"
     rules, run = _prepare(spark, folder, rule_set, run_folder, "stream_hit_lists")
     lines = _line_stream(spark, source, max_files_per_trigger)
@@ -131,10 +132,10 @@ def stream_hit_lists(spark: SparkSession, folder: str, rule_set: str = DEFAULT_R
         return hits.select("line_id", "dataset", ids_csv(F.col("ids")).alias("ids"))
 
     sink = lines.writeStream.outputMode("append").foreachBatch(_batch_writer(run.output, per_line))
-    _run(sink, run, once)
-    return hit_lists_table(spark, run.output)
+    query = _run(sink, run, once)
+    return hit_lists_table(spark, run.output) if once else query
 
 
 def hit_lists_table(spark: SparkSession, output: str) -> DataFrame:
     """Current (line_id, dataset, ids) of a ``stream_hit_lists`` output."""
-    return _latest(spark.read.parquet(output), ["line_id"]).select("line_id", "dataset", "ids")
+    return spark.read.parquet(output).select("line_id", "dataset", "ids")

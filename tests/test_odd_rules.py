@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rulescan.functions.columns import parse_ids
-from rulescan.functions.patterns import required_literal
+from rulescan.functions.patterns import basic_to_java, required_literal
 from rulescan.plans import jobs, queries
 
 from .conftest import rows_of
@@ -51,3 +51,9 @@ def test_bound_lines_keeps_the_first_bytes(spark, tables):
     tables.text_lines(["é" * 4, "short", None])
     found = {x.line_id: (bytes(x["head"]), x.truncated) for x in queries.bound_lines(spark, tables.folder, max_bytes=5).collect()}
     assert found == {0: (("é" * 4).encode()[:5], True), 1: (b"short", False)}
+
+
+def test_basic_rules_with_repeated_groups(spark, tables):
+    tables.text_lines(["abcd" * 10_000 + "e", "abe", "e", None]).rule_lines(["(ab|cd)+e", "abc"], rule_set="edge_cases")
+    assert rows_of(queries.match_basic(spark, tables.folder)) == [(0, 0), (0, 1), (1, 0)]
+    assert required_literal(basic_to_java("abc")) == "abc"

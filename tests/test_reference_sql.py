@@ -105,6 +105,8 @@ def test_per_line_results_agree(spark, data_dir):
     assert totals.n_pairs == pairs
     events = q.match_events(spark, folder)
     assert events.count() == totals.n_events
-    assert events.select("line_id", "rule_id").distinct().count() <= pairs
+    never_empty = q.validate_rules(spark, folder).where("rule_set = 'watch_64' AND NOT matches_empty").select("rule_id")
+    expected = q.match_pairs(spark, folder).join(never_empty, "rule_id").count()
+    assert events.select("line_id", "rule_id").distinct().count() == expected
     rule_counts = q.rule_hit_count(spark, folder).agg(F.sum("n_lines")).first()[0]
     assert rule_counts == pairs

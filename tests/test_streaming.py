@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from rulescan.plans import queries as q
-from rulescan.streaming.jobs import stream_hit_lists, stream_match_job, stream_rule_counts
+from rulescan.streaming.jobs import hit_lists_table, stream_hit_lists, stream_match_job, stream_rule_counts
 from tests.conftest import rows_of
 
 RULES = ["a+", "", "\\d", "ab"]
@@ -60,3 +60,15 @@ def test_stream_hit_lists_restart(spark, tables):
     got = {r.line_id: r.ids for r in out.collect()}
     assert got == expect
     assert out.count() == len(expect)
+
+
+def test_a_continuous_run_is_read_while_it_runs_and_stopped(spark, tables):
+    folder = tables.text_lines(_lines(30)).rule_lines(RULES).folder
+    run = f"{tempfile.mkdtemp(prefix='stream-run-')}/job"
+    query = stream_hit_lists(spark, folder, run_folder=run, once=False)
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        assert dict(rows_of(hit_lists_table(spark, f"{run}/output"), "line_id", "ids")) == dict(rows_of(q.ids_to_csv(spark, folder)))
+    finally:
+        query.stop()
