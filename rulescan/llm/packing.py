@@ -28,8 +28,8 @@ from rulescan.llm.storage import stored
 SEQUENCE = 2048
 END_ID = 1
 CHUNKS = 256
-KNOWN_WORDS = 300_000
-SHORT_WORD = 8
+KNOWN_WORDS = 600_000
+SHORT_WORD = 12
 
 
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
@@ -45,6 +45,8 @@ class WordTokenizer:
     """
 
     def __init__(self, path: str):
+        # Spark already runs one task for each core; threads of its own would only compete with them.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.merges = Tokenizer.from_file(path)
         self.merges.normalizer = None
