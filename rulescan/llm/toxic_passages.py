@@ -1,8 +1,8 @@
 """Toxic passages: maximum-scoring segments over word log-odds.
 
-Each word, cut to its stem, scores its log-odds of occurring in toxic rather than clean labelled
-documents, with a Dirichlet prior from its frequency in the whole corpus; words
-without evidence cost a little. A linear-time scan (Ruzzo and Tompa) finds all
+Each word, in lower case and without the punctuation around it, scores its log-odds of
+occurring in toxic rather than clean labelled documents, with a Dirichlet prior from its
+frequency in the whole corpus; words without evidence cost a little. A linear-time scan (Ruzzo and Tompa) finds all
 maximal segments of a text. Their scores follow an extreme-value law in clean
 text, which gives the number of such segments to expect by chance; a document is
 judged on how far its segments exceed that.
@@ -17,6 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,15 +28,27 @@ from rulescan.llm.words import hash_words, text_bytes
 SAMPLE = 20_000
 PRIOR_WORDS = 500.0
 LEAST_COUNT = 3
-LEAST_SIGMA = 2.5
+CHANCE_WORDS = 0.1
 GAP_COST = 0.05
 SIGNIFICANT = 0.01
-STEM_BYTES = 4
+PARTS = 4
+COUNTS = [f"n{k}" for k in range(2 * PARTS)]
 
+# Punctuation and symbols after or before a word's letters; a word of nothing else stays, so words keep their numbers.
+CLOSING = r"([^\t-\r \pP\pS])[\pP\pS]+([\t-\r ]|$)"
+OPENING = r"(^|[\t-\r ])[\pP\pS]+([^\t-\r \pP\pS])"
 
-def _stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed word stems of all texts, and each text's range among them."""
-    return hash_words(*text_bytes(texts), stem=STEM_BYTES)
+
+def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all texts' words, whatever their case and the punctuation around them, and each text's range among them."""
+    texts = pc.utf8_lower(texts)
+    for around in (CLOSING, OPENING):
+        texts = pc.replace_substring_regex(texts, around, r"\1\2")
+    return hash_words(*text_bytes(texts), lower=False)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
 
 
 def maximal_segments(positions: list[int], scores: list[float], gap_cost: float = GAP_COST) -> list[tuple[int, int, float]]:
@@ -77,7 +90,7 @@ class ToxicWords:
 
     def passages(self, texts: pa.Array) -> Iterator[tuple[int, list[tuple[int, int, float]]]]:
         """Number of words, and all maximal segments, of each text."""
-        hashes, at = _stems(texts)
+        hashes, at = _plain_words(texts)
         spot = np.searchsorted(self.words, hashes)
         spot[spot == len(self.words)] = 0
         hits = np.flatnonzero(self.words[spot] == hashes) if len(self.words) else np.zeros(0, np.int64)
@@ -93,23 +106,23 @@ class ToxicWords:
 
 
 def _count_words(rows: DataFrame) -> DataFrame:
-    """``(word, toxic, clean)``: how many documents of either label hold each hashed word.
+    """``word`` and ``n0``, ``n1``...: how many documents of each part and label hold each hashed word.
 
-    Documents are counted, not occurrences, so one text that repeats a word says no more about it.
+    Column ``n{2 * part + label}`` counts documents, not occurrences, so one text that
+    repeats a word says no more about it.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, at = _stems(batch.column("text"))
+            hashes, at = _plain_words(batch.column("text"))
             own = [np.unique(hashes[begin:end]) for begin, end in pairwise(at)]
-            toxic = np.repeat(batch.column("label").to_numpy(), [len(words) for words in own]) == 1
+            kind = np.repeat(2 * batch.column("part").to_numpy() + batch.column("label").to_numpy(), [len(words) for words in own])
             words, place = np.unique(np.concatenate([hashes[:0], *own]), return_inverse=True)
-            sums = [np.bincount(place[toxic == one], minlength=len(words)) for one in (True, False)]
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *map(pa.array, sums)], names=["word", "toxic", "clean"])
+            sums = [np.bincount(place[kind == one], minlength=len(words)) for one in range(2 * PARTS)]
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *map(pa.array, sums)], names=["word", *COUNTS])
 
-    return rows.select("text", "label").mapInArrow(count, "word long, toxic long, clean long").groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
-    )
+    schema = "word long, " + ", ".join(f"{name} long" for name in COUNTS)
+    return rows.select("part", "label", "text").mapInArrow(count, schema).groupBy("word").agg(*[F.sum(name).alias(name) for name in COUNTS])
 
 
 def _corpus_counts(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]:
@@ -118,7 +131,7 @@ def _corpus_counts(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(words) + 1, dtype=np.int64)
         for batch in batches:
-            hashes, _ = _stems(batch.column("text"))
+            hashes, _ = _plain_words(batch.column("text"))
             spot = np.searchsorted(words, hashes)
             spot[spot == len(words)] = 0
             counts[:-1] += np.bincount(spot[words[spot] == hashes], minlength=len(words))
@@ -147,57 +160,85 @@ def _decay(scores: np.ndarray, chance: np.ndarray) -> float:
     return high
 
 
+def _beyond_chance(toxic: np.ndarray, clean: np.ndarray, share: float, tested: int) -> np.ndarray:
+    """Which words lean to toxic documents, with at most ``CHANCE_WORDS`` of them expected to do so by chance.
+
+    ``share`` is the toxic share of all words and ``tested`` the number of words looked at: among many
+    rare words some occur in toxic documents only by luck (Benjamini and Hochberg, on Chernoff's bound).
+    """
+    n = np.maximum(toxic + clean, 1)
+    own = toxic / n
+    excess = own * np.log(np.maximum(own, 1e-12) / share) + (1 - own) * np.log(np.maximum(1 - own, 1e-12) / (1 - share))
+    chance = np.where(own > share, np.exp(-n * excess), 1.0)
+    ranked = np.sort(chance)
+    passed = np.flatnonzero(ranked * tested <= CHANCE_WORDS * np.arange(1, len(ranked) + 1))
+    return chance <= ranked[passed[-1]] if len(passed) else np.zeros(len(chance), dtype=bool)
+
+
+def _learn(words: np.ndarray, prior: np.ndarray, held: np.ndarray, sums: np.ndarray, tested: int) -> ToxicWords:
+    """Scores of the telling ones of ``words``; ``held`` and ``sums`` count clean documents first, then toxic ones."""
+    (clean, toxic), (all_clean, all_toxic) = held, sums
+    if not all_clean or not all_toxic:
+        return ToxicWords(words[:0], prior[:0])
+    odds = np.log((toxic + prior) / (all_toxic + PRIOR_WORDS)) - np.log((clean + prior) / (all_clean + PRIOR_WORDS))
+    telling = (toxic >= LEAST_COUNT) & (odds > 1) & _beyond_chance(toxic, clean, all_toxic / (all_clean + all_toxic), tested)
+    model = ToxicWords(words[telling], odds[telling])
+    if telling.any():
+        model.decay = _decay(model.scores, (clean[telling] + prior[telling]) / (all_clean + PRIOR_WORDS))
+    return model
+
+
 def train_toxic_words(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicWords:
     """Learn word scores from at most ``sample`` labelled documents and word frequencies from all of ``docs``.
 
-    Documents of fold 1 of 3 are never learnt from. Every fourth sampled document fits
-    the calibration only. The driver receives words that at least ``LEAST_COUNT`` of
+    Documents of fold 1 of 3 are never learnt from. All sampled documents give word scores
+    and fit the calibration too: each is judged by the words of the other ``PARTS`` - 1 parts
+    of the sample. The driver receives words that at least ``LEAST_COUNT`` of
     the sample's toxic documents hold, so their number is bounded by the sample.
     Without labelled rows of both classes no text is toxic.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    docs = _texts(docs)
     usable = fold(F.col("doc_id"), 3) != 1
     chosen = F.broadcast(labelled_sample(labels, "toxic", usable, sample))
-    rows = stored(docs.join(chosen, F.col("doc_id") == F.col("labelled_id")).select("doc_id", "label", "text"), "labelled")
-    check = F.pmod(F.xxhash64("doc_id"), F.lit(4)) == 0
-    counts = _count_words(rows.where(~check))
-    sums = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    found = counts.where(F.col("toxic") >= LEAST_COUNT).toArrow()
-    model = ToxicWords(np.zeros(0, np.uint64), np.zeros(0))
-    if not found.num_rows or not sums[1]:
-        return model
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).cast("int").alias("part")
+    rows = stored(docs.join(chosen, F.col("doc_id") == F.col("labelled_id")).select("doc_id", part, "label", "text"), "labelled")
+    counts = _count_words(rows)
+    tested = F.count_if(sum(F.col(name) for name in COUNTS) >= LEAST_COUNT)
+    tested, *sums = counts.agg(tested, *[F.coalesce(F.sum(name), F.lit(0)) for name in COUNTS]).first()
+    sums = np.array(sums).reshape(PARTS, 2)
+    found = counts.where(sum(F.col(name) for name in COUNTS[1::2]) >= LEAST_COUNT).toArrow()
+    if not found.num_rows or not sums[:, 0].any():
+        return ToxicWords(np.zeros(0, np.uint64), np.zeros(0))
     words = found["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    words, toxic, clean = words[order], found["toxic"].to_numpy()[order], found["clean"].to_numpy()[order]
+    words, held = words[order], np.stack([found[name].to_numpy()[order] for name in COUNTS]).reshape(PARTS, 2, -1)
     everywhere, all_words = _corpus_counts(docs, words)
     prior = PRIOR_WORDS * np.maximum(everywhere, 1) / max(all_words, 1)
-    odds = np.log((toxic + prior) / (sums[0] + PRIOR_WORDS)) - np.log((clean + prior) / (sums[1] + PRIOR_WORDS))
-    sigma = np.sqrt(1 / (toxic + prior) + 1 / (clean + prior + 0.5))
-    telling = (odds > 1) & (odds / sigma >= LEAST_SIGMA)
-    model.words, model.scores = words[telling], odds[telling]
-    if not telling.any():
+    model = _learn(words, prior, held.sum(axis=0), sums.sum(axis=0), tested)
+    if not len(model.words):
         return model
-    model.decay = _decay(model.scores, (clean[telling] + prior[telling]) / (sums[1] + PRIOR_WORDS))
+    others = [_learn(words, prior, held.sum(axis=0) - held[k], sums.sum(axis=0) - sums[k], tested) for k in range(PARTS)]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            each = [(n, max((s for _, _, s in found), default=0.0), model.evidence(n, found)) for n, found in model.passages(batch.column("text"))]
-            columns = [pa.array([row[k] for row in each], kind) for k, kind in enumerate((pa.int64(), pa.float64(), pa.float64()))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), *columns], names=["doc_id", "label", "n", "top", "evidence"])
+            for k, other in enumerate(others):
+                own = batch.filter(pc.equal(batch.column("part"), k))
+                each = [(n, other.decay * max((s for _, _, s in found), default=0.0), other.evidence(n, found)) for n, found in other.passages(own.column("text"))]
+                columns = [pa.array([row[k] for row in each], kind) for k, kind in enumerate((pa.int64(), pa.float64(), pa.float64()))]
+                yield pa.RecordBatch.from_arrays([own.column("doc_id"), own.column("label"), *columns], names=["doc_id", "label", "n", "top", "evidence"])
 
     def judged() -> pa.Table:
         schema = "doc_id long, label int, n long, top double, evidence double"
-        return rows.where(check).select("doc_id", "label", "text").mapInArrow(judge, schema).toArrow().sort_by("doc_id")
+        return rows.select("doc_id", "part", "label", "text").mapInArrow(judge, schema).toArrow().sort_by("doc_id")
 
     # In clean text, decay * (best score) - log(words) has mean log(scale) + Euler's constant.
     seen = judged()
     y, n = seen["label"].to_numpy(), seen["n"].to_numpy()
-    if len(set(y)) < 2:
-        model.slope, model.shift = 1.0, math.log(SIGNIFICANT)
-        return model
     quiet = (y == 0) & (n > 0)
     if quiet.any():
-        model.scale = float(np.clip(np.exp(np.mean(model.decay * seen["top"].to_numpy()[quiet] - np.log(n[quiet])) - np.euler_gamma), 1e-6, 1))
+        model.scale = float(np.clip(np.exp(np.mean(seen["top"].to_numpy()[quiet] - np.log(n[quiet])) - np.euler_gamma), 1e-6, 1))
+        for other in others:
+            other.scale = model.scale
     share = labels.where(usable).agg(F.avg(F.col("toxic").cast("double"))).first()[0]
     model.slope, model.shift = fit_line(judged()["evidence"].to_numpy(), y.astype(np.float64), share)
     return model
@@ -226,6 +267,6 @@ def score_toxicity(docs: DataFrame, model: ToxicWords) -> DataFrame:
                 [batch.column("doc_id"), pa.array(scores), pa.array(passages, kind)], names=["doc_id", "score", "passages"]
             )
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(
+    return _texts(docs).mapInArrow(
         score, "doc_id long, score double, passages array<struct<first: long, end: long, score: double>>"
     )

@@ -87,11 +87,11 @@ def _blocks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         begin = end
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True, stem: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, and each text's range among them (n + 1 offsets).
 
-    ``lower`` folds A-Z only; ``stem`` looks at the first bytes of a word only. A word
-    never spans two texts. Equal words have equal hashes in every text and task.
+    ``lower`` folds A-Z only. A word never spans two texts. Equal words have equal
+    hashes in every text and task.
     """
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
@@ -99,8 +99,6 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True, stem:
     for begin, end in _blocks(data, offsets):
         part = data[begin:end]
         starts, ends = _word_edges(part, edge[begin:end])
-        if stem:
-            ends = np.minimum(ends, starts + stem)
         codes = (LOWER[part] if lower else part).astype(np.uint64)
         codes += np.uint64(1)
         codes *= _powers_of(_BASE, len(part))

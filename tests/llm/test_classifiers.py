@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ import corpus_pipeline
 from rulescan.llm.labelled import fold
 from rulescan.llm.quality_network import score_quality, train_quality_network
 from rulescan.llm.quality_rules import quality_rules, train_ngram_model
-from rulescan.llm.toxic_passages import maximal_segments, score_toxicity, train_toxic_words
+from rulescan.llm.toxic_passages import _plain_words, maximal_segments, score_toxicity, train_toxic_words
 
 
 def _accuracy(scored, labels, label, folds, held, at):
@@ -39,6 +40,21 @@ def test_toxicity_on_held_out_documents(tables_at, odd_docs, no_docs):
     assert score_toxicity(no_docs, train_toxic_words(no_docs, labels)).count() == 0
 
 
+def test_toxic_documents_are_found_in_every_language(tables_at):
+    docs, labels = tables_at("documents", "sf0.1"), tables_at("labels", "sf0.1")
+    held = docs.join(labels.where((fold(F.col("doc_id"), 3) == 1) & (F.col("toxic") == 1)).select("doc_id"), "doc_id")
+    scored = score_toxicity(held, train_toxic_words(docs, labels)).join(held.select("doc_id", "lang"), "doc_id")
+    recall = {x.lang: x.recall for x in scored.groupBy("lang").agg(F.avg((F.col("score") >= 0.7).cast("double")).alias("recall")).collect()}
+    assert len(recall) == 4 and min(recall.values()) > 0.5, recall
+
+
+def test_words_are_told_apart_by_all_their_letters():
+    plain, at = _plain_words(pa.array(["réeuxpa réeuxpo", "«RÉEUXPA», (Réeuxpo)… — l'eau", None, "¿\x0bпривет! ПРИВЕТ"]))
+    assert at.tolist() == [0, 2, 6, 6, 9]
+    assert plain[0] != plain[1] and plain[:2].tolist() == plain[2:4].tolist()
+    assert plain[7] == plain[8] and len(set(plain.tolist())) == 6
+
+
 def test_maximal_segments_equal_the_definition():
     """Against the recursive definition: the best segment first, then the parts on either side."""
 
