@@ -277,7 +277,8 @@ def scan_paths(spark: SparkSession, text_paths: str | list[str], rule_path: str,
     """Text files of any size and a rule file on disk in; one id list for each line out.
 
     Lines and rules are cut at their first CR or NUL; a file's dataset is its name
-    without the extension. Under ``out`` go the id text of each dataset in line
+    without the extension. Files that share this name are one dataset: their lines are
+    numbered on from file to file, in path order. Under ``out`` go the id text of each dataset in line
     order (``text/dataset=...``), the refused rules and one metrics row for each
     dataset. The time of the run is shared out by the bytes of the datasets.
     """
@@ -285,13 +286,17 @@ def scan_paths(spark: SparkSession, text_paths: str | list[str], rule_path: str,
     rules, rejected = prepared_rules(rule_lines_from_path(spark, rule_path), rule_set, pattern_cut="cr_nul")
     cleaned = cut_at(apply_newline_policy(F.col("line"), "cut_at_cr"), NUL)
     lines = lines_from_paths(spark, text_paths).select(
-        dataset_label(F.col("path")).alias("dataset"), "line_no", cleaned.alias("line"),
-        F.octet_length("line").alias("n_bytes"),
+        "path", "line_no", cleaned.alias("line"), F.octet_length("line").alias("n_bytes")
     )
-    per_line = hit_lists(lines, rules.cache(), key=["dataset", "line_no"], extra=["n_bytes"], spread_input=False)
+    per_line = hit_lists(lines, rules.cache(), key=["path", "line_no"], extra=["n_bytes"], spread_input=False)
     run = RunResult(out or new_folder(spark, "path_scan"))
-    elapsed = _timed_write(per_line.withColumn("n", F.size("ids")).withColumn("ids", ids_csv(F.col("ids"))), run.table)
+    elapsed = _timed_write(per_line.withColumn("n", F.size("ids")).withColumn("ids", ids_csv(F.col("ids"))), run.matched)
     rejected.write.parquet(run.rejected)
+    matched = spark.read.parquet(run.matched)
+    files = matched.groupBy("path").agg((F.max("line_no") + 1).alias("n_lines")).withColumn("dataset", dataset_label(F.col("path")))
+    files = exclusive_running_sum(files, ["dataset"], ["path"], weight=F.col("n_lines"), out="first_line")
+    line_no = (F.col("first_line") + F.col("line_no")).alias("line_no")
+    matched.join(files, "path").select("dataset", line_no, "ids", "n_bytes", "n").write.parquet(run.table)
     result = spark.read.parquet(run.table)
     in_order = result.orderBy("dataset", "line_no").select("dataset", F.col("ids").alias("value"))
     in_order.write.partitionBy("dataset").text(run.text)

@@ -35,3 +35,17 @@ def test_scan_of_paths(spark, tmp_path):
     assert [r.value for r in spark.read.text(f"{out}/text/dataset=web").collect()] == ["0", "", "2", "0,3", ""]
     assert rows_of(spark.read.parquet(f"{out}/rejected_rules"), "rule_id", "reason") == [(1, "empty"), (4, "bad_pattern")]
     assert spark.read.option("header", True).csv(f"{out}/metrics").count() == 2
+
+
+def test_files_of_one_name_keep_all_their_lines(spark, tmp_path):
+    texts = {"a/app.log.1": "aa\nb\n", "a/app.log.2": "b\naa\nc\n", "b/app.log.txt": "ab", "b/db.log": "b\n"}
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    (tmp_path / "rules.txt").write_text("a\nb\n")
+    out = f"{tmp_path}/run"
+    found = jobs.scan_paths(spark, [f"{tmp_path}/b", f"{tmp_path}/a"], f"{tmp_path}/rules.txt", out=out)
+    ids = ["0", "1", "1", "0", "", "0,1"]
+    assert rows_of(found) == [*(("app.log", i, x) for i, x in enumerate(ids)), ("db", 0, "1")]
+    assert [r.value for r in spark.read.text(f"{out}/text/dataset=app.log").collect()] == ids
+    assert spark.read.option("header", True).csv(f"{out}/metrics").count() == 2
