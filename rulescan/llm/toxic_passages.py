@@ -2,7 +2,9 @@
 
 Each word, in lower case and without the punctuation around it, scores its log-odds of
 occurring in toxic rather than clean labelled documents, with a Dirichlet prior from its
-frequency in the whole corpus; words without evidence cost a little. A linear-time scan (Ruzzo and Tompa) finds all
+frequency in the whole corpus. Words without evidence cost what lies midway between the mean
+scores of a word in clean documents and in those with toxic words, so a segment gains where toxic words are about
+as dense as in toxic documents, and ends where they are not. A linear-time scan (Ruzzo and Tompa) finds all
 maximal segments of a text. Their scores follow an extreme-value law in clean
 text, which gives the number of such segments to expect by chance; a document is
 judged on how far its segments exceed that.
@@ -29,7 +31,6 @@ SAMPLE = 20_000
 PRIOR_WORDS = 500.0
 LEAST_COUNT = 3
 CHANCE_WORDS = 0.1
-GAP_COST = 0.05
 SIGNIFICANT = 0.01
 PARTS = 4
 COUNTS = [f"n{k}" for k in range(2 * PARTS)]
@@ -51,7 +52,7 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8(F.col("text").cast("string")).alias("text"))
 
 
-def maximal_segments(positions: list[int], scores: list[float], gap_cost: float = GAP_COST) -> list[tuple[int, int, float]]:
+def maximal_segments(positions: list[int], scores: list[float], gap_cost: float) -> list[tuple[int, int, float]]:
     """``(first, end, score)`` of all maximal-scoring segments of a text.
 
     ``positions`` (ascending) hold the positive ``scores``; every other word costs
@@ -75,10 +76,12 @@ def maximal_segments(positions: list[int], scores: list[float], gap_cost: float
 
 @dataclass
 class ToxicWords:
-    """Scores of the words with evidence, the extreme-value law of clean text, and the calibration line."""
+    """Scores of the words with evidence and their share of clean text, the cost of any other word, the extreme-value law of clean text, and the calibration line."""
 
     words: np.ndarray
     scores: np.ndarray
+    chance: np.ndarray
+    gap_cost: float = 0.0
     decay: float = 1.0
     scale: float = 1.0
     slope: float = 0.0
@@ -98,7 +101,7 @@ class ToxicWords:
         for row in range(len(at) - 1):
             own = hits[bounds[row] : bounds[row + 1]]
             n_words = int(at[row + 1] - at[row])
-            yield n_words, maximal_segments((own - at[row]).tolist(), self.scores[spot[own]].tolist()) if len(own) else []
+            yield n_words, maximal_segments((own - at[row]).tolist(), self.scores[spot[own]].tolist(), self.gap_cost) if len(own) else []
 
     def evidence(self, n_words: int, segments: list[tuple[int, int, float]]) -> float:
         """How far the segments together exceed what chance allows, on a logarithmic scale."""
@@ -145,11 +148,11 @@ def _corpus_counts(docs: DataFrame, words: np.ndarray) -> tuple[np.ndarray, int]
     return counts[:-1], int(counts[-1])
 
 
-def _decay(scores: np.ndarray, chance: np.ndarray) -> float:
+def _decay(scores: np.ndarray, chance: np.ndarray, gap_cost: float) -> float:
     """The positive root of ``sum(p * exp(decay * score)) = 1`` over all words, gap words included."""
 
     def excess(decay: float) -> float:
-        return float((chance * np.exp(np.minimum(decay * scores, 600))).sum() + (1 - chance.sum()) * math.exp(-decay * GAP_COST) - 1)
+        return float((chance * np.exp(np.minimum(decay * scores, 600))).sum() + (1 - chance.sum()) * math.exp(-decay * gap_cost) - 1)
 
     low, high = 1e-9, 1.0
     while excess(high) < 0 and high < 64:
@@ -175,17 +178,18 @@ def _beyond_chance(toxic: np.ndarray, clean: np.ndarray, share: float, tested: i
     return chance <= ranked[passed[-1]] if len(passed) else np.zeros(len(chance), dtype=bool)
 
 
+def _no_words() -> ToxicWords:
+    return ToxicWords(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0))
+
+
 def _learn(words: np.ndarray, prior: np.ndarray, held: np.ndarray, sums: np.ndarray, tested: int) -> ToxicWords:
     """Scores of the telling ones of ``words``; ``held`` and ``sums`` count clean documents first, then toxic ones."""
     (clean, toxic), (all_clean, all_toxic) = held, sums
     if not all_clean or not all_toxic:
-        return ToxicWords(words[:0], prior[:0])
+        return _no_words()
     odds = np.log((toxic + prior) / (all_toxic + PRIOR_WORDS)) - np.log((clean + prior) / (all_clean + PRIOR_WORDS))
     telling = (toxic >= LEAST_COUNT) & (odds > 1) & _beyond_chance(toxic, clean, all_toxic / (all_clean + all_toxic), tested)
-    model = ToxicWords(words[telling], odds[telling])
-    if telling.any():
-        model.decay = _decay(model.scores, (clean[telling] + prior[telling]) / (all_clean + PRIOR_WORDS))
-    return model
+    return ToxicWords(words[telling], odds[telling], (clean[telling] + prior[telling]) / (all_clean + PRIOR_WORDS))
 
 
 def train_toxic_words(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicWords:
@@ -208,7 +212,7 @@ def train_toxic_words(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     sums = np.array(sums).reshape(PARTS, 2)
     found = counts.where(sum(F.col(name) for name in COUNTS[1::2]) >= LEAST_COUNT).toArrow()
     if not found.num_rows or not sums[:, 0].any():
-        return ToxicWords(np.zeros(0, np.uint64), np.zeros(0))
+        return _no_words()
     words = found["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
     words, held = words[order], np.stack([found[name].to_numpy()[order] for name in COUNTS]).reshape(PARTS, 2, -1)
@@ -231,14 +235,22 @@ def train_toxic_words(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE)
         schema = "doc_id long, label int, n long, top double, evidence double"
         return rows.select("doc_id", "part", "label", "text").mapInArrow(judge, schema).toArrow().sort_by("doc_id")
 
-    # In clean text, decay * (best score) - log(words) has mean log(scale) + Euler's constant.
+    # As long as other words cost nothing, a text is one segment with the sum of its word scores.
     seen = judged()
-    y, n = seen["label"].to_numpy(), seen["n"].to_numpy()
-    quiet = (y == 0) & (n > 0)
-    if quiet.any():
-        model.scale = float(np.clip(np.exp(np.mean(seen["top"].to_numpy()[quiet] - np.log(n[quiet])) - np.euler_gamma), 1e-6, 1))
-        for other in others:
-            other.scale = model.scale
+    y, n, total = (seen[name].to_numpy() for name in ("label", "n", "top"))
+    toxic, clean = (y == 1) & (total > 0), (y == 0) & (n > 0)
+    if not toxic.any() or not clean.any():
+        return _no_words()
+    gap_cost = float(total[toxic].sum() / n[toxic].sum() + total[clean].sum() / n[clean].sum()) / 2
+    for each in (model, *others):
+        each.gap_cost = gap_cost
+        each.decay = _decay(each.scores, each.chance, gap_cost)
+
+    # In clean text, decay * (best score) - log(words) has mean log(scale) + Euler's constant.
+    top = judged()["top"].to_numpy()
+    model.scale = float(np.clip(np.exp(np.mean(top[clean] - np.log(n[clean])) - np.euler_gamma), 1e-6, 1))
+    for other in others:
+        other.scale = model.scale
     share = labels.where(usable).agg(F.avg(F.col("toxic").cast("double"))).first()[0]
     model.slope, model.shift = fit_line(judged()["evidence"].to_numpy(), y.astype(np.float64), share)
     return model

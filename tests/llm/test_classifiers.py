@@ -48,6 +48,13 @@ def test_toxic_documents_are_found_in_every_language(tables_at):
     assert len(recall) == 4 and min(recall.values()) > 0.5, recall
 
 
+def test_toxic_passages_far_apart_stay_separate(spark, tables_at):
+    model = train_toxic_words(tables_at("documents", "sf0.1"), tables_at("labels", "sf0.1"))
+    insults, rest = "You pathetic clown, worthless scum! Stupid moron, idiot, loser. ", "a plain word or two " * 240  # made up for the test
+    (found,) = score_toxicity(spark.createDataFrame([(1, insults + rest + insults)], "doc_id long, text string"), model).collect()
+    assert [(x.first, x.end) for x in found.passages] == [(1, 9), (1210, 1218)]
+
+
 def test_words_are_told_apart_by_all_their_letters():
     plain, at = _plain_words(pa.array(["réeuxpa réeuxpo", "«RÉEUXPA», (Réeuxpo)… — l'eau", None, "¿\x0bпривет! ПРИВЕТ"]))
     assert at.tolist() == [0, 2, 6, 6, 9]
