@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from rulescan.llm.labelled import adam, fold, labelled_sample, sigmoid
 from rulescan.llm.words import hash_words, row_groups, text_bytes
 
-BITS = 14
+BITS = 18
 WIDTH = 32
 HIDDEN = 24
 SAMPLE = 20_000
@@ -36,11 +36,11 @@ def _row_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(64 - BITS)).astype(np.int64)
 
 
-def context_sums(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """For each table row, the summed random signs of its words' neighbours on either side."""
-    total = np.zeros((1 << BITS) * WIDTH)
+def context_sums(hashes: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The table rows of all words, and for each the summed random signs of its words' neighbours on either side."""
+    used, rows = np.unique(_row_of(hashes), return_inverse=True)
+    total = np.zeros(len(used) * WIDTH)
     text = np.repeat(np.arange(len(at) - 1), np.diff(at))
-    rows = _row_of(hashes)
     near = np.flatnonzero(text[1:] == text[:-1])
     for word, neighbour in ((near, near + 1), (near + 1, near)):
         for k in range(2):
@@ -48,19 +48,21 @@ def context_sums(hashes: np.ndarray, at: np.ndarray) -> np.ndarray:
             spot = rows[word] * WIDTH + (bits & np.uint64(WIDTH - 1)).astype(np.int64)
             sign = ((bits >> np.uint64(5)) & np.uint64(1)).astype(np.float64) * 2 - 1
             total += np.bincount(spot, weights=sign, minlength=len(total))
-    return total.reshape(-1, WIDTH)
+    return used, total.reshape(-1, WIDTH)
 
 
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """Unit vectors of all table rows, from every text of ``docs``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((1 << BITS, WIDTH))
+        total = np.zeros((1 << BITS, WIDTH), dtype=np.int64)
         for batch in batches:
-            total += context_sums(*hash_words(*text_bytes(batch.column("text")), lower=False))
+            rows, sums = context_sums(*hash_words(*text_bytes(batch.column("text")), lower=False))
+            total[rows] += sums.astype(np.int64)
         used = np.flatnonzero(total.any(axis=1))
-        columns = [pa.array(used), *(pa.array(total[used, k].astype(np.int64)) for k in range(WIDTH))]
-        yield pa.RecordBatch.from_arrays(columns, names=["row", *(f"v{k}" for k in range(WIDTH))])
+        for part in np.split(used, range(GROUP_WORDS, len(used), GROUP_WORDS)):
+            columns = [pa.array(part), *(pa.array(total[part, k].astype(np.int64)) for k in range(WIDTH))]
+            yield pa.RecordBatch.from_arrays(columns, names=["row", *(f"v{k}" for k in range(WIDTH))])
 
     schema = "row long, " + ", ".join(f"v{k} long" for k in range(WIDTH))
     sums = _texts(docs).select("text").mapInArrow(count, schema).groupBy("row").agg(*[F.sum(f"v{k}").alias(f"v{k}") for k in range(WIDTH)])

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rulescan.llm.labelled import fold
-from rulescan.llm.quality_network import score_quality, train_quality_network
+from rulescan.llm.quality_network import context_sums, score_quality, train_quality_network
 from rulescan.llm.quality_rules import quality_rules, train_ngram_model
 from rulescan.llm.toxic_passages import _plain_words, maximal_segments, score_toxicity, train_toxic_words
+from rulescan.llm.words import hash_words, text_bytes
 
 
 def _accuracy(scored, labels, label, folds, held, at):
@@ -32,6 +33,13 @@ def test_quality_network_on_held_out_documents(tables_at, odd_docs, no_docs):
     assert score_quality(no_docs, train_quality_network(no_docs, labels)).count() == 0
 
 
+def test_most_words_have_a_vector_of_their_own(tables_at):
+    texts = tables_at("documents", "sf0.01").select("text").toArrow()["text"].combine_chunks()
+    hashes, at = hash_words(*text_bytes(texts), lower=False)
+    rows, _ = context_sums(hashes, at)
+    assert len(rows) > 0.75 * len(set(hashes.tolist()))
+
+
 def test_toxicity_on_held_out_documents(tables_at, odd_docs, no_docs):
     docs, labels = tables_at("documents", "sf0.01"), tables_at("labels", "sf0.01")
     model = train_toxic_words(docs, labels)
