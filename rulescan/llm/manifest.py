@@ -93,9 +93,9 @@ def _block_proofs(leaves: pa.Table, upper: pa.Table) -> pa.Table:
 
 def _placed(leaves: DataFrame, order: list[str]) -> DataFrame:
     """Leaves with their block and the number of blocks of their ``tree``."""
-    placed = stored(exclusive_running_sum(leaves, ["tree"], order), "leaves")
+    placed = exclusive_running_sum(leaves, ["tree"], order)
     counts = placed.groupBy("tree").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("blocks"))
-    return placed.join(counts, "tree").withColumn("block", F.floor(F.col("position") / BLOCK))
+    return stored(placed.join(counts, "tree").withColumn("block", F.floor(F.col("position") / BLOCK)), "placed")
 
 
 def _exchanged(blocks: DataFrame) -> DataFrame:
@@ -131,36 +131,34 @@ def _block_roots(placed: DataFrame) -> DataFrame:
     return narrow.groupBy("tree", "block").applyInArrow(_block_root, "tree string, block long, blocks long, node string")
 
 
-def manifest(leaves: DataFrame, group: str, key: str) -> DataFrame:
-    """``leaves`` with ``subroot`` (root of the row's group), ``root`` and ``proof`` for every row.
+def manifest(rows: DataFrame, columns: list[str], group: str, key: str, carried: Column | None = None) -> DataFrame:
+    """The digest of every row of ``rows``, with the roots it belongs to and the proof that leads there.
 
-    ``leaves`` needs ``leaf`` (a digest, see the function of that name), ``group`` (a
-    string) and ``key``; further columns are kept, none may be called tree,
-    position, block, blocks, subroot, root or proof. Leaves ascend by ``key``, then by
-    digest; groups by their UTF-8 bytes. Nulls come first in both and are a group or key
-    of their own. A group's only leaf is its root. Equal rows are leaves of their own,
-    with equal digests. No rows give no rows.
+    A row's leaf is the digest of its ``columns``, in that order. Returns ``key``, ``leaf``,
+    ``carried`` (any string worked out from the row, such as the digest of a changed version),
+    ``subroot`` (root of the row's ``group``), ``root`` and ``proof``; other columns are ignored.
+
+    Leaves ascend by ``key``, then by digest; groups by their UTF-8 bytes. Nulls come first
+    in both and are a key or group of their own. A group's only leaf is its root. Equal rows are
+    leaves of their own, with equal digests. No rows give no rows.
     """
-    columns = leaves.columns
-    placed = stored(_placed(leaves.withColumn("tree", field(F.col(group))), [key, "leaf"]), "placed")
-    blocks = _exchanged(_block_roots(placed))
-    groups = (
-        blocks.where("block = 0").select(F.col("tree").alias("member"), F.col("node").alias("leaf"))
-        .join(placed.groupBy(F.col("tree").alias("member")).agg(F.first(group).alias("value")), "member")
-        .withColumn("tree", F.lit("groups"))
+    of = F.col(group).cast("string")
+    leaves = rows.select(
+        F.col(key).alias("key"), of.alias("of"), leaf(*map(F.col, columns)).alias("leaf"), (F.lit(None) if carried is None else carried).cast("string").alias("carried")
     )
-    top = _proofs(_placed(groups, ["value"]), None)
-    upper = blocks.join(top.select(F.col("member").alias("tree"), "root", F.col("proof").alias("top")), "tree").select(
-        "tree", "block", F.col("node").alias("subroot"), "root", F.concat("proof", "top").alias("proof")
-    )
-    return _proofs(placed, upper).select(*columns, "subroot", "root", "proof")
+    placed = _placed(leaves.withColumn("tree", field(F.col("of"))), ["key", "leaf"])
+    blocks = _exchanged(_block_roots(placed))
+    names = placed.groupBy(F.col("tree").alias("member")).agg(F.first("of").alias("of"))
+    groups = blocks.where("block = 0").select(F.col("tree").alias("member"), F.col("node").alias("leaf")).join(names, "member")
+    groups = _placed(groups.withColumn("tree", F.lit("groups")), ["of"])
+    above = _exchanged(_block_roots(groups)).select("tree", "block", F.col("node").alias("subroot"), F.col("node").alias("root"), "proof")
+    top = _proofs(groups, above).select(F.col("member").alias("tree"), "root", F.col("proof").alias("top"))
+    upper = blocks.join(top, "tree").select("tree", "block", F.col("node").alias("subroot"), "root", F.concat("proof", "top").alias("proof"))
+    return _proofs(placed, upper).select(F.col("key").alias(key), "leaf", "carried", "subroot", "root", "proof")
 
 
-def _proofs(placed: DataFrame, upper: DataFrame | None) -> DataFrame:
-    """Leaves with the roots and the proofs that ``upper`` continues; None: they end at the leaves' own tree."""
-    if upper is None:
-        placed = stored(placed, "placed")
-        upper = _exchanged(_block_roots(placed)).select("tree", "block", F.col("node").alias("subroot"), F.col("node").alias("root"), "proof")
+def _proofs(placed: DataFrame, upper: DataFrame) -> DataFrame:
+    """Leaves with the roots and the rest of the proof that ``upper`` has for each block."""
     kept = [f"`{f.name}` {f.dataType.simpleString()}" for f in placed.schema if f.name not in ("tree", "position", "block", "blocks")]
     schema = ", ".join([*kept, "subroot string", "root string", f"proof {PROOF}"])
     return placed.groupBy("tree", "block").cogroup(upper.groupBy("tree", "block")).applyInArrow(_block_proofs, schema)

@@ -4,12 +4,8 @@
    ``SAMPLES`` MinHash values, their band keys, and an odd sketch: a bitmap in
    which each value flips one bit. Two sketches differ (XOR) in few bits exactly
    when most values agree, so one population count estimates a high similarity.
-2. Documents with equal sets form one class; only one of each class goes on.
-3. Classes that share a band key meet at the key's smallest document, the hub.
-   A hub's members are compared in blocks: sketches first, then, for pairs they
-   do not rule out, the full shingle sets. A block returns only the links needed
-   to connect its members, so output stays linear in the size of a group.
-4. Links become components; all members of a class share its component.
+2. Documents that share a band key are candidates. Sketches are compared first, then, for pairs
+   they do not rule out, the full shingle sets (see ``linking``).
 
 Bands are chosen so that a pair exactly at the threshold is missed with a
 probability below ``MISS``; more similar pairs are missed far more rarely.
@@ -25,14 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulescan.llm.components import connected_components
+from rulescan.llm.linking import linked_documents, set_digests, shingle_sets
 from rulescan.llm.storage import stored
-from rulescan.llm.words import hash_words, mix, row_groups, text_bytes
+from rulescan.llm.words import mix, row_groups
 
 SAMPLES = 256
 SKETCH_BITS = 512
 MISS = 1e-5
-BLOCK_DOCS = 400
 
 _FACTORS = np.random.default_rng(20).integers(0, 1 << 32, SAMPLES, dtype=np.uint32) | np.uint32(1)
 
@@ -54,36 +49,6 @@ def most_flipped_bits(percent: int) -> int:
     return math.ceil(expected + math.sqrt(SKETCH_BITS))
 
 
-def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashed shingles of each text, ascending, and each text's range (n + 1 offsets).
-
-    A text with fewer than ``words`` words has its whole word sequence as its only shingle.
-    """
-    hashes, at = hash_words(*text_bytes(texts))
-    count = np.diff(at)
-    windows = hashes[: max(0, len(hashes) - words + 1)].copy()
-    for k in range(1, words):
-        windows = windows * np.uint64(0xD6E8FEB86659FD93) + hashes[k : k + len(windows)]
-    windows = mix(windows)
-    sizes = np.where(count >= words, count - words + 1, np.minimum(count, 1))
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    flat = np.empty(offsets[-1], dtype=np.uint64)
-    for row in np.flatnonzero(count):
-        own = flat[offsets[row] : offsets[row + 1]]
-        if count[row] >= words:
-            own[:] = windows[at[row] : at[row] + len(own)]
-            own.sort()
-        else:
-            value = np.uint64(count[row])
-            for word in hashes[at[row] : at[row + 1]]:
-                value = mix(np.array([value ^ word]))[0]
-            own[:] = value
-    fresh = np.ones(len(flat), dtype=bool)
-    fresh[1:] = flat[1:] != flat[:-1]
-    fresh[offsets[:-1][sizes > 0]] = True
-    return flat[fresh], np.concatenate([[0], np.cumsum(fresh)])[offsets]
-
-
 def min_hashes(flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """``SAMPLES`` MinHash values for each set; every set must have a member."""
     values = np.empty((len(offsets) - 1, SAMPLES), dtype=np.uint32)
@@ -129,59 +94,21 @@ def _signer(words: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
                 sizes = np.diff(offsets)
                 has = sizes > 0
                 full = np.concatenate([offsets[:-1][has], offsets[-1:]])
-                one, two = np.zeros(len(sizes), np.uint64), np.zeros(len(sizes), np.uint64)
-                if has.any():
-                    one[has] = np.add.reduceat(flat, full[:-1])
-                    two[has] = np.add.reduceat(mix(flat ^ np.uint64(0xA5A5A5A5A5A5A5A5)), full[:-1])
                 values = min_hashes(flat, full)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id"),
                         pa.array(sizes, pa.int64()),
-                        pa.array(one.view(np.int64)),
-                        pa.array(two.view(np.int64)),
+                        *map(pa.array, set_digests(flat, offsets)),
                         _lists(band_keys(values, rows), has),
                         _lists(odd_sketches(values), has),
                     ],
-                    names=["doc_id", "n_shingles", "set_1", "set_2", "bands", "sketch"],
+                    names=["doc_id", "n_shingles", "set_1", "set_2", "keys", "sketch"],
                 )
 
     return sign
 
 
-def _linker(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
-    """Function that links the members of one block."""
-    most = most_flipped_bits(percent)
-
-    def link(block: pa.Table) -> pa.Table:
-        ids = block["doc_id"].to_numpy()
-        texts = block["text"].combine_chunks()
-        flat, offsets = shingle_sets(texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks), words)
-        sizes = np.diff(offsets)
-        sketches = np.array(block["sketch"].to_pylist(), dtype=np.int64).reshape(len(ids), -1).view(np.uint64)
-        known, place = np.unique(flat, return_inverse=True)
-        group = np.arange(len(ids))
-        found = []
-        for x in range(len(ids) - 1):
-            rest = slice(x + 1, None)
-            near = np.bitwise_count(sketches[rest] ^ sketches[x]).sum(axis=1) <= most
-            near &= (group[rest] != group[x]) & (100 * np.minimum(sizes[rest], sizes[x]) >= percent * np.maximum(sizes[rest], sizes[x]))
-            if not near.any():
-                continue
-            own = np.zeros(len(known), dtype=np.int64)
-            own[place[offsets[x] : offsets[x + 1]]] = 1
-            shared = np.add.reduceat(own[place[offsets[x + 1] :]], offsets[x + 1 : -1] - offsets[x + 1])
-            near &= 100 * shared >= percent * (sizes[rest] + sizes[x] - shared)
-            for y in np.flatnonzero(near) + x + 1:
-                if group[y] != group[x]:
-                    group[group == group[y]] = group[x]
-                    found.append((ids[x], ids[y]))
-        pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    return link
-
-
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: its shingle count, its component and whether it is the one to keep.
 
@@ -200,56 +127,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     signed = stored(
         docs.mapInArrow(
             _signer(words, band_rows(percent)),
-            "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>, sketch array<long>",
+            "doc_id long, n_shingles long, set_1 long, set_2 long, keys array<long>, sketch array<long>",
         ),
         "signatures",
     )
-    classes = stored(
-        signed.where("n_shingles > 0 and doc_id is not null")
-        .groupBy("set_1", "set_2")
-        .agg(F.min("doc_id").alias("class"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
-        "classes",
-    )
-    links = _links(docs, classes, words, percent)
-    component = connected_components(links)
-    of_class = classes.select("set_1", "set_2", "class").join(component, F.col("class") == F.col("node"), "left")
-    smallest = of_class.select("set_1", "set_2", F.coalesce("component", "class").alias("component_id"))
-    return (
-        signed.select("doc_id", "n_shingles", "set_1", "set_2")
-        .join(smallest, ["set_1", "set_2"], "left")
-        .select(
-            "doc_id",
-            "n_shingles",
-            F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
-        )
-        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-    )
-
-
-def _links(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` that connect the classes whose shingle sets are similar enough."""
-    keyed = classes.select(F.col("class"), F.explode("bands").alias("key"))
-    hubs = keyed.groupBy("key").agg(F.min("class").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = stored(keyed.join(hubs, "key").select("hub", "class").distinct(), "members")
-    # A large group is cut into blocks of documents; every two blocks meet once.
-    blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("class"), F.col("blocks")).cast("int")
-    met = (
-        members.join(blocks, "hub")
-        .withColumn("own", own)
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .where("blocks = 1 or own <> other")
-        .select("hub", "class", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
-    texts = (
-        members.select("class").distinct()
-        .join(classes.select("class", "sketch"), "class")
-        .join(docs, F.col("class") == F.col("doc_id"))
-        .select("doc_id", "sketch", "text")
-    )
-    return (
-        met.join(texts, F.col("class") == F.col("doc_id"))
-        .select("hub", "i", "j", "doc_id", "sketch", "text")
-        .groupBy("hub", "i", "j")
-        .applyInArrow(_linker(words, percent), "a long, b long")
-    )
+    return linked_documents(docs, signed, words, percent, most_flipped_bits(percent))

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from rulescan.llm.exact_duplicates import exact_duplicates
 from rulescan.llm.frequent_lines import without_frequent_lines
+from rulescan.llm.jaccard_join import jaccard_join
 from rulescan.llm.labelled import fold
+from rulescan.llm.manifest import folded, leaf, manifest
 from rulescan.llm.mixing import mix_sources
 from rulescan.llm.near_duplicates import near_duplicates
 from rulescan.llm.packing import default_tokenizer, pack, token_pieces
@@ -17,6 +19,7 @@ from rulescan.llm.secret_scan import RULES, scan_secrets
 from rulescan.llm.sharding import shard_documents
 from rulescan.llm.storage import stored
 from rulescan.llm.toxic_passages import score_toxicity, train_toxic_words
+from rulescan.llm.whitening import fit_whitening, whiten, whole_vectors
 from rulescan.session import new_folder
 
 QUALITY_AT = 0.3
@@ -101,3 +104,46 @@ def documents_by_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts of each document and whether it is kept."""
     docs = _table(spark, folder, "documents")
     return quality_rules(docs, train_ngram_model(docs, _table(spark, folder, "labels")))
+
+
+def joined_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents joined by the similarity of their 4-word shingles, 85 percent or more."""
+    joined = jaccard_join(_table(spark, folder, "documents"), words=4, percent=85)
+    return joined.select("doc_id", "n_shingles", "component_id")
+
+
+def documents_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests and proofs of all documents, one tree for each language, and a trial of them.
+
+    In a third of the documents the text's capital letters are made small; their proofs
+    must then lead to another root.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    small = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    chosen = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.lit(False))
+    changed = leaf(*map(F.col, columns[:-1]), F.when(chosen, small).otherwise(F.col("text")))
+    proved = manifest(_table(spark, folder, "documents"), columns, group="lang", key="doc_id", carried=changed)
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level["before"], level["after"])), "")
+    return proved.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded(F.col("carried"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the four leading components, scaled to unit variance."""
+    whole = whole_vectors(_table(spark, folder, "embeddings"))
+    model = fit_whitening(whole, components=4)
+    if model is None:
+        schema = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        return spark.createDataFrame([], schema)
+    explained = F.array(*map(F.lit, model.explained))
+    return whiten(whole, model).select("vec_id", F.col("deviation").cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        F.col("vec_id").cast("long").alias("vec_id"),
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(explained, F.col("at") + 1).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )

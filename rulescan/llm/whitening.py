@@ -54,19 +54,19 @@ class Whitening:
         return self.components / np.sqrt(self.eigenvalues)
 
 
-def whole_vectors(vectors: DataFrame, column: str = "embedding") -> DataFrame:
-    """Rows with a usable vector, which column ``x`` holds in whole units of ``1 / SCALE``, rounded down.
+def whole_vectors(vectors: DataFrame, key: str = "vec_id", column: str = "embedding") -> DataFrame:
+    """``key`` and ``x`` of rows with a usable vector: its entries in whole units of ``1 / SCALE``, rounded down.
 
     A vector is dropped if it is null or empty, holds a null, NaN or infinite entry,
-    or has another length than most usable vectors.
+    or has another length than most usable vectors. Rows with a null or repeated key stay.
     """
     entries = F.col(column).cast("array<double>")
     odd: Callable[[Column], Column] = lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf"))
     usable = vectors.where(F.coalesce((F.size(entries) > 0) & ~F.exists(entries, odd), F.lit(False)))
-    usable = usable.withColumn("x", F.transform(entries, lambda c: F.floor(c * SCALE)))
-    lengths = usable.groupBy(F.size("x").alias("length")).count()
+    whole = usable.select(F.col(key), F.transform(entries, lambda c: F.floor(c * SCALE)).alias("x"))
+    lengths = whole.groupBy(F.size("x").alias("length")).count()
     most = lengths.orderBy(F.desc("count"), "length").first()
-    return usable.where(F.size("x") == (most["length"] if most else 0))
+    return whole.where(F.size("x") == (most["length"] if most else 0))
 
 
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
@@ -201,27 +201,33 @@ def fit_whitening(whole: DataFrame, components: int = 4) -> Whitening | None:
     return Whitening(n, sums, values, vectors, float(np.trace(covariance)), error)
 
 
-def whiten(whole: DataFrame, model: Whitening, key: str = "vec_id") -> DataFrame:
-    """One row per row of ``whole_vectors``: ``key``, ``deviation`` and ``whitened``.
+def _deviations(x: np.ndarray, n: int, sums: np.ndarray) -> np.ndarray:
+    """Exact sum of ``(n * x - sums) ** 2`` over each row, as Python integers."""
+    reach = len(sums) * int(np.abs(x).max(initial=0)) * max(int(np.abs(x).max(initial=0)), *map(abs, sums.tolist()))
+    if reach >= 1 << 62:
+        return ((x.astype(object) * n - sums) ** 2).sum(axis=1)
+    squares, products = (x * x).sum(axis=1).astype(object), (x @ sums.astype(np.int64)).astype(object)
+    return n * n * squares - 2 * n * products + int((sums**2).sum())
+
+
+def whiten(whole: DataFrame, model: Whitening) -> DataFrame:
+    """One row per row of ``whole_vectors``: its key, ``deviation`` and ``whitened``.
 
     ``whitened`` holds one coordinate for each component of the model; over the distinct
     vectors these have mean 0, variance 1 and no correlation. ``deviation`` is the
-    exact squared distance from the centre, times ``(n * SCALE) ** 2``.
+    exact squared distance from the centre, times ``(n * SCALE) ** 2``; null from 10**38 on.
     """
     n, sums, centre, factors = model.n, np.array(model.sums, dtype=object), model.centre, model.factors
+    key = whole.columns[0]
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = _matrix(batch) if batch.num_rows else np.zeros((0, len(sums)), dtype=np.int64)
-            away = ((x.astype(object) * n - sums) ** 2).sum(axis=1)
             white = (x - centre) @ factors
+            away = [decimal.Decimal(a) if a < 10**38 else None for a in _deviations(x, n, sums).tolist()]
             offsets = pa.array(np.arange(len(x) + 1) * white.shape[1], pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(key),
-                    pa.array([decimal.Decimal(int(a)) if a < 10**38 else None for a in away], pa.decimal128(38, 0)),
-                    pa.ListArray.from_arrays(offsets, pa.array(white.ravel(), pa.float64())),
-                ],
+                [batch.column(0), pa.array(away, pa.decimal128(38, 0)), pa.ListArray.from_arrays(offsets, pa.array(white.ravel(), pa.float64()))],
                 names=[key, "deviation", "whitened"],
             )
 

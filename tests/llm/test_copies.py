@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+import pytest
+
 from rulescan.llm.components import connected_components
 from rulescan.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
 from rulescan.llm.frequent_lines import LineRuns, line_hashes, without_frequent_lines
+from rulescan.llm.jaccard_join import classes_at, frequent_shingles, jaccard_join
+from rulescan.llm.linking import shingle_sets
 from rulescan.llm.near_duplicates import near_duplicates
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -72,6 +78,72 @@ def test_near_duplicates_of_a_group_larger_than_a_block(spark):
     assert len(found) == 1000 and {x.component_id for x in found} == {0}
 
 
+def test_work_grows_with_the_size_of_a_group_of_near_copies(spark):
+    """Each copy of a made-up text differs in one word; every one of them meets the first."""
+    folder, text = spark.conf.get("spark.checkpoint.dir"), [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*text[: i % 60], f"n{i}", *text[i % 60 + 1 :]])) for i in range(3000)]
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    found = near_duplicates(spark.createDataFrame([(0, " ".join(text)), *rows[1:]], "doc_id long, text string"), 3, 85)
+    assert {x.component_id for x in found.collect()} == {0}
+    apart = [name for name in set(os.listdir(folder)) - before if name.startswith("apart")]
+    assert len(apart) == 1 and spark.read.schema("hub long").parquet(f"{folder}/{apart[0]}").count() == 0
+
+
+def _random_texts(r, many, vocabulary):
+    """Made-up texts: few words, shared passages, copies with changes, and very short ones."""
+    passage = [f"p{r.randrange(vocabulary)}" for _ in range(r.randrange(5, 60))]
+    rows = []
+    for i in range(many):
+        own = [f"w{r.randrange(vocabulary)}" for _ in range(r.randrange(0, 60))]
+        words = own + passage if i % 3 else own
+        if rows and i % 2:
+            words = list(r.choice(rows)[1].split())
+            for _ in range(r.randrange(4)):
+                if words:
+                    words[r.randrange(len(words))] = f"c{r.randrange(vocabulary)}"
+        rows.append((i, " ".join(words)))
+    return rows
+
+
+@pytest.mark.parametrize(("words", "percent", "vocabulary"), [(4, 85, 300), (1, 80, 30), (2, 45, 20), (1, 30, 40)])
+def test_jaccard_join_equals_comparing_every_pair(spark, words, percent, vocabulary):
+    """With ``least`` at 2 nearly all shingles are frequent, so the pairs of tokens do the work."""
+    rows = _random_texts(random.Random(words), 150, vocabulary) + [(900, "Ab cd"), (901, "ab\tCD"), (902, "ab"), (903, ""), (904, None)]
+    expected = _groups(rows, words, percent)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for least in (2, 1000):
+        found = jaccard_join(docs, words, percent, least=least).collect()
+        assert {x.doc_id: (x.n_shingles, x.component_id) for x in found} == expected
+
+
+def test_classes_leave_room_for_the_shared_tokens():
+    for percent in (10, 50, 80, 85, 99):
+        for level in range(20):
+            smallest = -(-percent * (1 << level) // 100)
+            assert 0 <= classes_at(level, percent) <= max(0, -(-percent * smallest // 100) - 1)
+
+
+def test_frequent_shingles_are_those_of_many_documents(spark):
+    rows = [(i, f"always here {i}") for i in range(40)] + [(50 + i, f"now and then {i}") for i in range(5)]
+    found = frequent_shingles(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), words=2)
+    assert set(found) == set(shingle_sets(pa.array(["always here"]), 2)[0])
+
+
+def test_jaccard_join_of_real_tables(tables_at):
+    docs = tables_at("documents")
+    rows = [(x.doc_id, x.text) for x in docs.select("doc_id", "text").collect()]
+    assert {x.doc_id: (x.n_shingles, x.component_id) for x in jaccard_join(docs, 4, 85).collect()} == _groups(rows, 4, 85)
+
+
+def test_jaccard_join_takes_odd_rows(odd_docs, no_docs):
+    found = jaccard_join(odd_docs).collect()
+    by_id = {x.doc_id: x for x in found}
+    assert len(found) == 12 and by_id[2].component_id == by_id[3].component_id == 1 and not by_id[3].kept
+    assert all(by_id[i].kept and by_id[i].n_shingles == 0 for i in (4, 5, 6))
+    assert all(x.kept and x.component_id is None for x in found if x.doc_id is None)
+    assert jaccard_join(no_docs).count() == 0
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 100 + i) for i in range(30)] + [(7, 7)]
     found = {x.node: x.component for x in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
