@@ -14,34 +14,94 @@ import os
 import re
 import sys
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
 from rulescan.llm.storage import stored
+from rulescan.llm.words import mix, row_groups, text_bytes, word_spans
 
 SEQUENCE = 2048
 END_ID = 1
 CHUNKS = 256
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1 << 21
 SHORT_WORD = 12
+GROUP_BYTES = 1 << 21
 
 
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 
+class WordTable:
+    """Short words and their token ids in flat arrays, found by open addressing for many words at once.
+
+    A word of up to ``SHORT_WORD`` bytes is its own key: its bytes as two numbers.
+    """
+
+    def __init__(self):
+        self.slots = np.zeros(2 * KNOWN_WORDS, dtype=np.int32)  # entry number, 0 where free
+        self.low = np.zeros(KNOWN_WORDS + 1, dtype=np.uint64)
+        self.high = np.zeros(KNOWN_WORDS + 1, dtype=np.uint32)
+        self.ends = np.zeros(KNOWN_WORDS + 1, dtype=np.int64)  # in ``ids``; an entry begins where the one before ends
+        self.ids = np.zeros(1 << 16, dtype="<u4")
+        self.entries = 0
+
+    def _first_slots(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return (mix(low ^ mix(high.astype(np.uint64))) % np.uint64(len(self.slots))).astype(np.int64)
+
+    def find(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Entry of each word, 0 for unknown ones."""
+        slot = self._first_slots(low, high)
+        entry = self.slots[slot]
+        looking = np.flatnonzero((entry > 0) & ((self.low[entry] != low) | (self.high[entry] != high)))
+        while len(looking):
+            slot[looking] = (slot[looking] + 1) % len(self.slots)
+            entry[looking] = self.slots[slot[looking]]
+            own = entry[looking]
+            looking = looking[(own > 0) & ((self.low[own] != low[looking]) | (self.high[own] != high[looking]))]
+        return entry
+
+    def clear(self) -> None:
+        """Forget all words."""
+        self.slots[:] = 0
+        self.entries = 0
+
+    def add(self, low: np.ndarray, high: np.ndarray, ids: list[bytes]) -> None:
+        """Remember distinct, unknown words, for which there must be room."""
+        own = np.arange(self.entries + 1, self.entries + len(low) + 1)
+        self.low[own], self.high[own] = low, high
+        self.ends[own] = self.ends[self.entries] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids))) // 4
+        self.entries += len(low)
+        self.keep(int(self.ends[own[0] - 1]), b"".join(ids))
+        slot = self._first_slots(low, high)
+        while len(own):
+            free = self.slots[slot] == 0
+            self.slots[slot[free]] = own[free]
+            left = self.slots[slot] != own
+            own, slot = own[left], (slot[left] + 1) % len(self.slots)
+
+    def keep(self, at: int, ids: bytes) -> None:
+        """Write ``ids`` to the pool from ``at`` on."""
+        new = np.frombuffer(ids, dtype="<u4")
+        if at + len(new) > len(self.ids):
+            self.ids = np.concatenate([self.ids[:at], np.zeros(at + 2 * len(new), dtype="<u4")])
+        self.ids[at : at + len(new)] = new
+
+
 class WordTokenizer:
     """Token ids of texts, for a vocabulary whose tokens never span white space.
 
-    Each distinct word of a call is tokenised once. Short words, which recur most, are
-    remembered (up to ``KNOWN_WORDS`` of them, then the memory starts afresh). Words of
-    Latin letters, with or without closing punctuation, go straight to the
-    vocabulary's merges, many at once; all others through the whole tokenizer.
+    Short words, which make up nearly all text, are tokenised once and remembered in a
+    ``WordTable``; each longer one once in a call. Words of Latin letters, with or without
+    closing punctuation, go straight to the vocabulary's merges, many at once; all
+    others through the whole tokenizer.
     """
 
     def __init__(self, path: str):
@@ -56,38 +116,67 @@ class WordTokenizer:
         self.ends_word[[no for token, no in vocabulary.items() if token.endswith("</w>")]] = True
         spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.spelling = {code: spelled(chr(code))[0][0] for code in range(0xC0, 0x100)}
-        self.known: dict[bytes, bytes] = {}
+        self.table = WordTable()
         self.tails: dict[str, bytes] = {"": b""}
 
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text without special tokens, as little-endian unsigned 32-bit numbers."""
-        split = [text.encode().split() for text in texts]  # bytes split at ASCII white space only
-        fresh = {word for words in split for word in words if word not in self.known}
-        if fresh and len(self.known) + len(fresh) > KNOWN_WORDS:
-            self.known.clear()
-            fresh = {word for words in split for word in words}
-        self._learn(fresh)
-        found = [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4") for words in split]
-        for word in fresh:
-            if len(word) > SHORT_WORD:
-                del self.known[word]
-        return found
-
-    def _learn(self, fresh: set[bytes]) -> None:
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts without special tokens, and each text's range among them (n + 1 offsets)."""
+        data, offsets = text_bytes(texts)
+        starts, ends = word_spans(data, offsets)
+        length = ends - starts
+        low, high = _word_keys(data, starts, length)
+        # A zero byte could not be told from the end of a shorter word.
+        zeros = np.concatenate([[0], np.cumsum(data == 0)])
+        short = (length <= SHORT_WORD) & (zeros[ends] == zeros[starts])
+        entry = np.zeros(len(starts), dtype=np.int64)
+        entry[short] = self.table.find(low[short], high[short])
+        raw = data.tobytes()
+        fresh = np.flatnonzero(short & (entry == 0))
+        new = _distinct(low, high, fresh)
+        if self.table.entries + len(new) > KNOWN_WORDS:
+            self.table.clear()
+            fresh = np.flatnonzero(short)
+            new = _distinct(low, high, fresh)[:KNOWN_WORDS]
+        if len(new):
+            self.table.add(low[new], high[new], self._tokenised([raw[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())]))
+            entry[fresh] = self.table.find(low[fresh], high[fresh])
+        begin, end = self.table.ends[entry - 1], self.table.ends[entry]
+        rest = np.flatnonzero(entry == 0)
+        if len(rest):
+            words = [raw[a:b] for a, b in zip(starts[rest].tolist(), ends[rest].tolist())]
+            distinct = list(dict.fromkeys(words))
+            ids = self._tokenised(distinct)
+            pool = int(self.table.ends[self.table.entries])  # past the remembered words; the next call writes over it
+            self.table.keep(pool, b"".join(ids))
+            after = dict(zip(distinct, accumulate((len(one) // 4 for one in ids), initial=0)))
+            size = dict(zip(distinct, (len(one) // 4 for one in ids)))
+            begin[rest] = [pool + after[word] for word in words]
+            end[rest] = begin[rest] + [size[word] for word in words]
+        count = end - begin
+        bounds = np.concatenate([[0], np.cumsum(count)])
+        flat = self.table.ids[np.repeat(begin - bounds[:-1], count) + np.arange(bounds[-1])]
+        return flat, bounds[np.searchsorted(starts, offsets)]
+
+    def _tokenised(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each of some distinct words."""
+        found: list[bytes] = [b""] * len(words)
         plain, other = [], []
-        for word in fresh:
+        for at, word in enumerate(words):
             parts = _PLAIN.fullmatch(word.decode())
             if parts:
-                plain.append((word, parts[1].lower().translate(self.spelling), parts[2]))
+                head = parts[1].lower()
+                plain.append((at, head if head.isascii() else head.translate(self.spelling), parts[2]))
             else:
-                other.append(word)
+                other.append(at)
         heads = list({head for _, head, _ in plain})
         known = dict(zip(heads, self._merged(heads), strict=True))
-        for word, head, tail in plain:
+        for at, head, tail in plain:
             if tail not in self.tails:
                 self.tails[tail] = self._whole([tail])[0]
-            self.known[word] = known[head] + self.tails[tail]
-        self.known.update(zip(other, self._whole([word.decode() for word in other]), strict=True))
+            found[at] = known[head] + self.tails[tail]
+        for at, ids in zip(other, self._whole([words[at].decode() for at in other]), strict=True):
+            found[at] = ids
+        return found
 
     def _merged(self, heads: list[str]) -> list[bytes]:
         """Ids of words that need no normalising or splitting; a word's last token is marked in the vocabulary."""
@@ -102,6 +191,25 @@ class WordTokenizer:
         return [np.array(one.ids, dtype="<u4").tobytes() for one in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
 
 
+def _distinct(low: np.ndarray, high: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """One of ``places`` for each distinct word there."""
+    order = places[np.lexsort((low[places], high[places]))]
+    first = np.ones(len(order), dtype=bool)
+    first[1:] = (low[order[1:]] != low[order[:-1]]) | (high[order[1:]] != high[order[:-1]])
+    return order[first]
+
+
+def _word_keys(data: np.ndarray, starts: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first 8 and the next 4 bytes of each word as numbers; bytes past its end count as zero."""
+    padded = np.concatenate([data, np.zeros(SHORT_WORD, np.uint8)])
+    low = sliding_window_view(padded, 8)[starts].view("<u8").ravel()
+    high = sliding_window_view(padded, 4)[starts + 8].view("<u4").ravel().astype(np.uint64)
+    past = 8 * (8 - np.minimum(length, 8)).astype(np.uint64)
+    low = low << past >> past
+    past = 8 * (8 - np.clip(length - 8, 0, 4)).astype(np.uint64)
+    return low, np.where(length > 8, high << past >> past, 0).astype(np.uint32)
+
+
 def _tokenizer(path: str) -> WordTokenizer:
     """One tokenizer per Python worker, kept over its tasks.
 
@@ -126,24 +234,22 @@ def token_pieces(docs: DataFrame, tokenizer: str, sequence: int = SEQUENCE, end_
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _tokenizer(tokenizer)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                owner, start, length, total, tokens = [], [], [], [], []
-                texts = [text or "" for text in rows.column("text").to_pylist()]
-                for row, ids in enumerate(words.ids(texts)):
-                    ids = np.append(ids, np.array(end_id, dtype="<u4"))
-                    for begin in range(0, len(ids), sequence):
-                        piece = ids[begin : begin + sequence]
-                        owner.append(row)
-                        start.append(begin)
-                        length.append(len(piece))
-                        total.append(len(ids))
-                        tokens.append(piece.tobytes())
+            texts = batch.column("text").fill_null("").cast(pa.large_string())
+            bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))])
+            for first, last in row_groups(bounds, GROUP_BYTES):
+                ids, at = words.ids(texts.slice(first, last - first))
+                total = np.diff(at) + 1
+                ids = np.insert(ids, at[1:], end_id)
+                pieces = -(-total // sequence)
+                owner = np.repeat(np.arange(last - first), pieces)
+                start = sequence * (np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
+                length = np.minimum(total[owner] - start, sequence)
+                cuts = pa.array(np.concatenate([[0], 4 * np.cumsum(length)]), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        rows.column("doc_id").take(pa.array(owner, pa.int64())),
-                        *(pa.array(column, pa.int64()) for column in (start, length, total)),
-                        pa.array(tokens, pa.binary()),
+                        batch.column("doc_id").slice(first, last - first).take(pa.array(owner)),
+                        *(pa.array(column, pa.int64()) for column in (start, length, total[owner])),
+                        pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(owner), [None, cuts.buffers()[1], pa.py_buffer(ids.tobytes())]).cast(pa.binary()),
                     ],
                     names=["doc_id", "start", "length", "doc_tokens", "tokens"],
                 )

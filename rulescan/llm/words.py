@@ -87,6 +87,13 @@ def _blocks(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         begin = end
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of every word of all texts in order, and the byte after its last."""
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[offsets] = True
+    return _word_edges(data, edge[:-1])
+
+
 def hash_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word in order, and each text's range among them (n + 1 offsets).
 
