@@ -59,18 +59,21 @@ def maximal_segments(positions: list[int], scores: list[float], gap_cost: float)
     ``gap_cost``. A segment is maximal when no longer or shorter one around it scores more.
     """
     found: list[tuple[int, int, float, float]] = []  # first, end, total before it, total after it
+    lower: list[int] = []  # for each of them the nearest one before with a lower total before it, or -1
     total, reached = 0.0, 0
     for at, score in zip(positions, scores, strict=True):
         before = total - gap_cost * (at - reached)
         total, reached = before + score, at + 1
         first, end = at, at + 1
-        while True:
-            lower = next((k for k in range(len(found) - 1, -1, -1) if found[k][2] < before), None)
-            if lower is None or found[lower][3] >= total:
-                found.append((first, end, before, total))
-                break
-            first, _, before, _ = found[lower]
-            del found[lower:]
+        near = len(found) - 1
+        while near >= 0 and found[near][2] >= before:
+            near = lower[near]
+        while near >= 0 and found[near][3] < total:
+            (first, _, before, _), further = found[near], lower[near]
+            del found[near:], lower[near:]
+            near = further
+        found.append((first, end, before, total))
+        lower.append(near)
     return [(first, end, after - before) for first, end, before, after in found]
 
 
@@ -216,6 +219,16 @@ def train_toxic_words(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE)
     words = found["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
     words, held = words[order], np.stack([found[name].to_numpy()[order] for name in COUNTS]).reshape(PARTS, 2, -1)
+    # The corpus is counted for words that lean to toxic documents in the whole sample or without one of its parts.
+    telling = np.zeros(len(words), dtype=bool)
+    for left_out in (None, *range(PARTS)):
+        rest = [k for k in range(PARTS) if k != left_out]
+        (clean, toxic), (all_clean, all_toxic) = held[rest].sum(axis=0), sums[rest].sum(axis=0)
+        if all_clean and all_toxic:
+            telling |= _beyond_chance(toxic, clean, all_toxic / (all_clean + all_toxic), tested)
+    if not telling.any():
+        return _no_words()
+    words, held = words[telling], held[:, :, telling]
     everywhere, all_words = _corpus_counts(docs, words)
     prior = PRIOR_WORDS * np.maximum(everywhere, 1) / max(all_words, 1)
     model = _learn(words, prior, held.sum(axis=0), sums.sum(axis=0), tested)
