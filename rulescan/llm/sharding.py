@@ -52,17 +52,18 @@ def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     Slots are numbered inside ``CHUNKS`` chunks of a shard, each after the rows of
     the chunks before it, so no task holds a whole shard.
     """
-    key = F.xxhash64(F.col("doc_id"))
+    doc_id = F.col("doc_id").cast("long")  # equal ids hash alike whatever their column's type
+    key = F.xxhash64(doc_id)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    chunk = F.pmod(F.xxhash64(F.lit("chunk"), F.col("doc_id")), F.lit(CHUNKS)).cast("int")
-    ids = docs.select(F.col("doc_id").cast("long").alias("doc_id"), shard_of(key, shards).alias("shard"), chunk.alias("chunk"))
+    chunk = F.pmod(F.xxhash64(F.lit("chunk"), doc_id), F.lit(CHUNKS)).cast("int")
+    ids = docs.select(doc_id.alias("doc_id"), shard_of(key, shards).alias("shard"), chunk.alias("chunk"))
     earlier = Window.partitionBy("shard").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     begins = (
         ids.groupBy("shard", "chunk").agg(F.count("*").alias("n"))
         .select("shard", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("begin"))
     )
     rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"),
+        doc_id.alias("doc_id"),
         (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"),
         shard_of(key, shards).alias("shard"),
