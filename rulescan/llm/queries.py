@@ -42,8 +42,9 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
     place = F.transform(
         "secrets", lambda s: F.concat_ws(":", F.element_at(kinds, s["kind_no"] + 1), s["start"].cast("string"), s["end"].cast("string"))
     )
+    numbers = F.transform("secrets", lambda s: s["kind_no"])
     counts = [
-        F.size(F.filter("secrets", lambda s, no=no: s["kind_no"] == no)).cast("long").alias(f"n_{rule.kind}") for no, rule in enumerate(RULES)
+        (F.size(numbers) - F.size(F.array_remove(numbers, no))).cast("long").alias(f"n_{rule.kind}") for no, rule in enumerate(RULES)
     ]
     spans = F.array_join(place, ",")
     return found.select("doc_id", *counts, F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))

@@ -87,12 +87,13 @@ def scan_secrets(docs: DataFrame, ledger: str, rules: Sequence[SecretRule] = RUL
     spark, version = docs.sparkSession, rules_version(rules)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     blobs = docs.select(F.sha2(text, 256).alias("blob"), text.alias("text")).groupBy("blob").agg(F.first("text").alias("text"))
+    paths = docs.select("doc_id", F.sha2(text, 256).alias("blob"))
+    fresh = paths.select("blob").distinct()
     if path_exists(spark, f"{ledger}/scanned"):
         seen = spark.read.parquet(f"{ledger}/scanned").where(F.col("rules") == version).select("blob")
-        blobs = blobs.join(seen, "blob", "left_anti")
+        blobs, fresh = blobs.join(seen, "blob", "left_anti"), fresh.join(seen, "blob", "left_anti")
     find_secrets(blobs, rules).withColumn("rules", F.lit(version)).write.mode("append").parquet(f"{ledger}/findings")
-    paths = docs.select("doc_id", F.sha2(text, 256).alias("blob"))
-    paths.select("blob").distinct().withColumn("rules", F.lit(version)).write.mode("append").parquet(f"{ledger}/scanned")
+    fresh.withColumn("rules", F.lit(version)).write.mode("append").parquet(f"{ledger}/scanned")
     secrets = (
         spark.read.parquet(f"{ledger}/findings")
         .where(F.col("rules") == version)
