@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 
 import pyarrow as pa
@@ -87,6 +88,13 @@ def test_maximal_segments_equal_the_definition():
         assert [(a, b, round(s, 6)) for a, b, s in found] == [(a, b, round(s, 6)) for a, b, s in plainly(costs)]
 
 
+def test_segments_of_a_long_text_take_linear_time():
+    begin = time.process_time()
+    assert len(maximal_segments(list(range(0, 1_000_000, 10)), [1.0] * 100_000, 1.0)) == 100_000
+    assert len(maximal_segments(list(range(100_000)), [1.0] * 100_000, 1.0)) == 1
+    assert time.process_time() - begin < 2
+
+
 def _counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = Counter(tuple(words[i : i + 3]) for i in range(len(words) - 2))
