@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulescan.llm.linking import linked_documents, set_digests, shingle_sets
+from rulescan.llm.linking import linked_documents, most_differing, parity_sketches, set_digests, shingle_sets
 from rulescan.llm.storage import stored
 from rulescan.llm.words import mix
 
@@ -151,9 +151,10 @@ def jaccard_join(docs: DataFrame, words: int = 5, percent: int = 80, most_freque
                         pa.array(np.diff(offsets), pa.int64()),
                         *map(pa.array, set_digests(flat, offsets)),
                         pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(keys.view(np.int64))),
+                        pa.array(parity_sketches(flat, offsets), pa.binary()),
                     ],
-                    names=["doc_id", "n_shingles", "set_1", "set_2", "keys"],
+                    names=["doc_id", "n_shingles", "set_1", "set_2", "keys", "sketch"],
                 )
 
-    signed = docs.mapInArrow(sign, "doc_id long, n_shingles long, set_1 long, set_2 long, keys array<long>")
-    return linked_documents(docs, stored(signed, "signatures"), words, percent)
+    signed = docs.mapInArrow(sign, "doc_id long, n_shingles long, set_1 long, set_2 long, keys array<long>, sketch binary")
+    return linked_documents(docs, stored(signed, "signatures"), words, percent, most_differing(percent))

@@ -1,13 +1,14 @@
 """Groups of documents linked by similar sets of word shingles.
 
-An operator signs every document: its shingle set as a 128-bit digest, and keys of which
-two similar sets share at least one. ``linked_documents`` does the rest:
+An operator signs every document: its shingle set as a 128-bit digest, keys of which
+two similar sets share at least one, and a sketch. ``linked_documents`` does the rest:
 
 1. Documents with equal sets form one class; only one of each class goes on.
-2. Classes that share a key meet at the key's smallest document, the hub. A group of up
-   to ``BLOCK_DOCS`` members is compared in one task.
-3. A larger group is cut into blocks, and the hub visits each of them. Members that are
-   then connected with the hub need no more comparing; only the others still meet every
+2. Classes that share a key meet at the key's smallest document, the hub. A group of up to
+   ``BLOCK_DOCS`` members is compared in one task: first by sizes and sketches, small bitmaps of which similar sets differ in few bits. Texts travel only for members with a
+   partner that this leaves, and the full shingle sets decide.
+3. A larger group is cut into blocks, and its first member visits each of them. Members that
+   are then connected with it need no more comparing; only the others still meet every
    block. So the work grows with the size of a group of near copies, not its square.
 4. Links become components; all members of a class share its component.
 
@@ -17,6 +18,7 @@ A block returns only the links needed to connect its members.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,9 @@ from rulescan.llm.words import hash_words, mix, text_bytes
 
 BLOCK_DOCS = 400
 
+# Most bits in which the sketches of a similar pair may differ, by the size of the one set and the sizes of others.
+MostFlipped = Callable[[int, np.ndarray], np.ndarray | int]
+
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct hashed shingles of each text, ascending, and each text's range (n + 1 offsets).
@@ -70,35 +75,91 @@ def set_digests(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return one.view(np.int64), two.view(np.int64)
 
 
-def _linker(words: int, percent: int, most_flipped: int | None) -> Callable[[pa.Table], pa.Table]:
+def parity_sketches(flat: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """A bitmap of one to two bits a token for each set, in which every token flips one bit.
+
+    The bitmaps of two sets never differ in more bits than the sets differ in tokens.
+    """
+    sizes = np.diff(offsets)
+    bits = np.maximum(64, 2 << np.frexp(np.maximum(sizes, 1))[1].astype(np.int64) - 1)
+    begins = np.concatenate([[0], np.cumsum(bits)])
+    spot = mix(flat) & np.repeat(bits - 1, sizes).astype(np.uint64)
+    flips = np.bincount(spot.astype(np.int64) + np.repeat(begins[:-1], sizes), minlength=begins[-1])
+    packed = np.packbits(flips & 1).tobytes()
+    return [packed[begin // 8 : end // 8] for begin, end in pairwise(begins.tolist())]
+
+
+def most_differing(percent: int) -> MostFlipped:
+    """How many tokens similar sets can differ in: ``shared >= percent / 100 * union``, solved for the difference."""
+    return lambda size, others: (size + others) * (100 - percent) // (100 + percent)
+
+
+class _Block:
+    """Sizes and sketches of documents that are compared with each other, by rising size."""
+
+    def __init__(self, sizes: np.ndarray, sketches: list[bytes], percent: int, most_flipped: MostFlipped):
+        self.sizes, self.percent, self.most_flipped = sizes, percent, most_flipped
+        self.sketches = [np.frombuffer(sketch, dtype=np.uint64) for sketch in sketches]
+        self.length, self.folded = 0, np.zeros((0, 0), np.uint64)
+
+    def near(self, x: int) -> np.ndarray:
+        """Which of the later documents may be similar to ``x``. Longer sketches are folded to the length of its own."""
+        rest, size = self.sizes[x + 1 :], self.sizes[x]
+        near = 100 * size >= self.percent * rest
+        if near.any():
+            if len(self.sketches[x]) != self.length:
+                self.length = len(self.sketches[x])
+                fold = [np.bitwise_xor.reduce(sketch.reshape(-1, self.length), axis=0) for sketch in self.sketches[x:]]
+                self.folded = np.concatenate([np.zeros((x, self.length), np.uint64), fold])
+            flipped = np.bitwise_count(self.folded[x + 1 :] ^ self.folded[x]).sum(axis=1)
+            near &= flipped <= self.most_flipped(size, rest)
+        return near
+
+
+def _promising(percent: int, most_flipped: MostFlipped) -> Callable[[pa.Table], pa.Table]:
+    """Function that returns the members of a block with a partner that sizes and sketches don't rule out."""
+
+    def choose(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("n_shingles", "ascending"), ("class", "ascending")])
+        block = _Block(rows["n_shingles"].to_numpy(), rows["sketch"].to_pylist(), percent, most_flipped)
+        chosen = np.zeros(len(rows), dtype=bool)
+        for x in range(len(rows) - 1):
+            if not chosen[x:].all():
+                near = block.near(x)
+                chosen[x + 1 :] |= near
+                chosen[x] |= near.any()
+        return rows.select(["hub", "i", "j", "class"]).filter(pa.array(chosen))
+
+    return choose
+
+
+def _linker(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     """Function that links the members of one block."""
 
-    def link(block: pa.Table) -> pa.Table:
-        block = block.sort_by("doc_id")  # the hub comes first and connects most of the others at once
-        ids = block["doc_id"].to_numpy()
-        texts = block["text"].combine_chunks()
-        flat, offsets = shingle_sets(texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks), words)
-        sizes = np.diff(offsets)
-        if most_flipped is not None:
-            sketches = np.array(block["sketch"].to_pylist(), dtype=np.int64).reshape(len(ids), -1).view(np.uint64)
+    def link(rows: pa.Table) -> pa.Table:
+        texts = rows["text"].combine_chunks()
+        texts = texts if isinstance(texts, pa.Array) else pa.concat_arrays(texts.chunks)
+        flat, at = shingle_sets(texts, words)
+        order = np.argsort(np.diff(at), kind="stable")
+        sizes, ids = np.diff(at)[order], rows["class"].to_numpy()[order]
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        flat = flat[np.repeat(at[:-1][order] - offsets[:-1], sizes) + np.arange(len(flat))]
+        block = _Block(sizes, parity_sketches(flat, offsets), percent, most_differing(percent))
         known, place = np.unique(flat, return_inverse=True)
         group = np.arange(len(ids))
         found = []
         for x in range(len(ids) - 1):
             rest = slice(x + 1, None)
-            near = (group[rest] != group[x]) & (100 * np.minimum(sizes[rest], sizes[x]) >= percent * np.maximum(sizes[rest], sizes[x]))
-            if not near.any():
-                continue
-            if most_flipped is not None:
-                near &= np.bitwise_count(sketches[rest] ^ sketches[x]).sum(axis=1) <= most_flipped
+            near = group[rest] != group[x]
+            if near.any():
+                near &= block.near(x)
             if not near.any():
                 continue
             own = np.zeros(len(known), dtype=np.int64)
             own[place[offsets[x] : offsets[x + 1]]] = 1
-            shared = np.add.reduceat(own[place[offsets[x + 1] :]], offsets[x + 1 : -1] - offsets[x + 1])
-            near &= 100 * shared >= percent * (sizes[rest] + sizes[x] - shared)
             for y in np.flatnonzero(near) + x + 1:
-                if group[y] != group[x]:
+                shared = own[place[offsets[y] : offsets[y + 1]]].sum()
+                if group[y] != group[x] and 100 * shared >= percent * (sizes[y] + sizes[x] - shared):
                     group[group == group[y]] = group[x]
                     found.append((ids[x], ids[y]))
         pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
@@ -107,18 +168,17 @@ def _linker(words: int, percent: int, most_flipped: int | None) -> Callable[[pa.
     return link
 
 
-def linked_documents(docs: DataFrame, signed: DataFrame, words: int, percent: int, most_flipped: int | None = None) -> DataFrame:
+def linked_documents(docs: DataFrame, signed: DataFrame, words: int, percent: int, most_flipped: MostFlipped) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` of every row of ``signed``.
 
     ``docs`` has ``doc_id`` (long) and ``text``. ``signed``, a stored table, has ``doc_id``, ``n_shingles``,
-    the set's digest (``set_1``, ``set_2``) and ``keys`` (a list of longs); ``sketch`` too if
-    ``most_flipped`` says how many bits of the sketches of a similar pair may differ.
+    the set's digest (``set_1``, ``set_2``), ``keys`` (a list of longs) and ``sketch`` (a power of two
+    times 64 bits; the longer one of a pair is folded by XOR).
     """
-    kept = ["keys"] if most_flipped is None else ["keys", "sketch"]
     classes = stored(
         signed.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_1", "set_2")
-        .agg(F.min("doc_id").alias("class"), *[F.first(name).alias(name) for name in kept]),
+        .agg(F.min("doc_id").alias("class"), *[F.first(name).alias(name) for name in ("n_shingles", "keys", "sketch")]),
         "classes",
     )
     component = connected_components(_links(docs, classes, words, percent, most_flipped))
@@ -136,25 +196,21 @@ def linked_documents(docs: DataFrame, signed: DataFrame, words: int, percent: in
     )
 
 
-def _links(docs: DataFrame, classes: DataFrame, words: int, percent: int, most_flipped: int | None) -> DataFrame:
+def _links(docs: DataFrame, classes: DataFrame, words: int, percent: int, most_flipped: MostFlipped) -> DataFrame:
     """Links ``(a, b)`` that connect the classes whose shingle sets are similar enough."""
     keyed = classes.select("class", F.explode("keys").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("class").alias("hub"), F.count("*").alias("n")).where("n > 1")
     members = stored(keyed.join(hubs, "key").select("hub", "class").distinct(), "members")
-    kept = ["text"] if most_flipped is None else ["sketch", "text"]
-    texts = (
-        members.select("class").distinct()
-        .join(classes.drop("keys", "set_1", "set_2"), "class")
-        .join(docs, F.col("class") == F.col("doc_id"))
-        .select("doc_id", *kept)
-    )
+    sketches = classes.select("class", "n_shingles", "sketch")
 
     def compared(cells: DataFrame) -> DataFrame:
+        chosen = cells.join(sketches, "class").select("hub", "i", "j", "class", "n_shingles", "sketch").groupBy("hub", "i", "j")
+        chosen = chosen.applyInArrow(_promising(percent, most_flipped), "hub long, i int, j int, class long")
         return (
-            cells.join(texts, F.col("class") == F.col("doc_id"))
-            .select("hub", "i", "j", "doc_id", *kept)
+            stored(chosen, "promising").join(docs, F.col("class") == F.col("doc_id"))
+            .select("hub", "i", "j", "class", "text")
             .groupBy("hub", "i", "j")
-            .applyInArrow(_linker(words, percent, most_flipped), "a long, b long")
+            .applyInArrow(_linker(words, percent), "a long, b long")
         )
 
     blocks = members.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))

@@ -61,12 +61,12 @@ def min_hashes(flat: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return values
 
 
-def odd_sketches(values: np.ndarray) -> np.ndarray:
-    """One parity bitmap of ``SKETCH_BITS`` bits per row of MinHash values, as 64-bit words."""
+def odd_sketches(values: np.ndarray) -> list[bytes]:
+    """One parity bitmap of ``SKETCH_BITS`` bits per row of MinHash values, as bytes."""
     bit = mix(values.astype(np.uint64) + (np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32))) % np.uint64(SKETCH_BITS)
     cell = bit.astype(np.int64) + SKETCH_BITS * np.arange(len(values))[:, None]
     flips = np.bincount(cell.ravel(), minlength=SKETCH_BITS * len(values)).reshape(len(values), SKETCH_BITS)
-    return np.packbits(flips & 1, axis=1).view(np.int64)
+    return [row.tobytes() for row in np.packbits(flips & 1, axis=1)]
 
 
 def band_keys(values: np.ndarray, rows: int) -> np.ndarray:
@@ -101,7 +101,7 @@ def _signer(words: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Itera
                         pa.array(sizes, pa.int64()),
                         *map(pa.array, set_digests(flat, offsets)),
                         _lists(band_keys(values, rows), has),
-                        _lists(odd_sketches(values), has),
+                        pa.array(odd_sketches(values), pa.binary()).take(pa.array(np.cumsum(has) - 1, mask=~has)),
                     ],
                     names=["doc_id", "n_shingles", "set_1", "set_2", "keys", "sketch"],
                 )
@@ -127,8 +127,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     signed = stored(
         docs.mapInArrow(
             _signer(words, band_rows(percent)),
-            "doc_id long, n_shingles long, set_1 long, set_2 long, keys array<long>, sketch array<long>",
+            "doc_id long, n_shingles long, set_1 long, set_2 long, keys array<long>, sketch binary",
         ),
         "signatures",
     )
-    return linked_documents(docs, signed, words, percent, most_flipped_bits(percent))
+    most = most_flipped_bits(percent)
+    return linked_documents(docs, signed, words, percent, lambda size, others: most)
