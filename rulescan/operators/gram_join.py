@@ -30,13 +30,14 @@ def gram_join(lines: DataFrame, rules: DataFrame, line_col: str = "line",
     pieces = pieces.where(F.col("_gram").rlike(r"^[\x00-\x7F]*$"))
     shared = pieces.groupBy("_gram").agg(F.count(F.lit(1)).alias("_n"))
     rarest = pieces.join(shared, "_gram").groupBy("rule_id").agg(F.min_by("_gram", F.struct("_n", "_gram")).alias("_gram"))
-    filed = rules.join(rarest, "rule_id", "left").select("rule_id", "regex", "lit", "lit_ci", "_gram").cache()
+    piece = F.when(~F.col("may_fail"), F.col("_gram")).alias("_gram")
+    filed = rules.join(rarest, "rule_id", "left").select("rule_id", "regex", "lit", "lit_ci", "may_fail", piece).cache()
 
     lines = spread(lines)
     line = F.col(line_col)
     by_piece = lines.withColumn("_lower", F.lower(line)).withColumn("_gram", F.explode(_grams(F.col("_lower"))))
     out = join_rules(lines, filed.where("_gram is null").drop("_gram"), line_col=line_col, spread_input=False)
-    renamed = filed.where("_gram is not null").withColumnsRenamed({"regex": "_regex", "lit": "_lit", "lit_ci": "_lit_ci"})
+    renamed = filed.where("_gram is not null").drop("may_fail").withColumnsRenamed({"regex": "_regex", "lit": "_lit", "lit_ci": "_lit_ci"})
     for part in rule_slices(renamed, max_broadcast_rules):
         met = by_piece.join(F.broadcast(part), "_gram")
         hits = met.where(match_condition(line, F.col("_regex"), F.col("_lit"), F.col("_lower"), F.col("_lit_ci")))

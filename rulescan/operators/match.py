@@ -12,6 +12,10 @@ size, each broadcast on its own, and the slice joins are unioned, so no
 broadcast grows with the rule file. Rules that repeat a group of alternatives
 would overflow the stack of Java's engine on a long line; where a run accepts
 them, another engine matches them (``repeated_groups``).
+
+A rule that repeats any other group can still fail on a line (Java recurses once a round
+if the group holds a look-around or a reference). Such rules are tried, not just run: a
+failure costs that line its hits and nothing else.
 """
 
 from __future__ import annotations
@@ -45,6 +49,12 @@ def match_condition(line: Column, regex: Column, lit: Column,
     return F.coalesce(guarded, F.lit(False))
 
 
+def tried_match(line: Column, regex: Column) -> Column:
+    """'true' or 'false' as the rule finds a match anywhere in the line or not; null where Java's engine fails."""
+    whole = F.concat(F.lit("(?s:.*?)(?:"), regex, F.lit(")(?s:.*)"))
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), whole, line)
+
+
 def rule_slices(rules: DataFrame, max_broadcast_rules: int) -> list[DataFrame]:
     """The rule table as one or more slices, each small enough to broadcast."""
     n = rules.count()
@@ -76,6 +86,7 @@ def join_rules(
     line_col: str = "line",
     max_broadcast_rules: int = MAX_BROADCAST_RULES,
     spread_input: bool = True,
+    failed: str | None = None,
 ) -> DataFrame:
     """Every (line row, rule) where the rule matches; with ``how='left'`` every
     line is in the result, with a null ``rule_id`` if no rule matches it.
@@ -84,6 +95,9 @@ def join_rules(
     The result carries all line columns plus ``rule_id``. When the rules are
     matched in several parts, ``how='left'`` may give a line a null ``rule_id``
     next to its hits, so that the text is never shuffled to find out.
+
+    A rule that fails on a line has no hit there. ``failed`` names a column that tells: a line
+    row with a null ``rule_id`` has true in it for each rule that failed, all others have false.
     """
     repeated = []
     if "repeated_group" in rules.columns:
@@ -91,6 +105,10 @@ def join_rules(
         apart = rules.filter(F.col("repeated_group").isNotNull()).select("rule_id", "repeated_group")
         repeated = [tuple(r) for r in apart.collect()]
         rules = rules.filter(F.col("repeated_group").isNull())
+    risky = rules.filter("may_fail") if "may_fail" in rules.columns else None
+    if risky is not None:
+        rules = rules.filter("not may_fail")
+        risky = None if risky.isEmpty() else risky
     has_ci = "lit_ci" in rules.columns
     rule_cols = rules.select(
         F.col("rule_id").alias("rule_id"), F.col("regex").alias("_regex"), F.col("lit").alias("_lit"),
@@ -113,8 +131,22 @@ def join_rules(
         part = lines.join(F.broadcast(s), cond, how if out is None else "inner")
         part = part.drop("_regex", "_lit", "_lit_ci", "_lower")
         out = part if out is None else out.unionByName(part)
+    lines = lines.drop("_lower")
     if repeated:
-        out = out.unionByName(repeated_group_hits(lines.drop("_lower"), repeated, line_col))
+        out = out.unionByName(repeated_group_hits(lines, repeated, line_col))
+    if failed:
+        out = out.withColumn(failed, F.lit(False))
+    if risky is not None:
+        # A try can't stand in the join's condition, so the join tests the literal alone.
+        risky = risky.select("rule_id", F.col("regex").alias("_regex"), F.col("lit").alias("_lit"))
+        tried = lines.join(F.broadcast(risky), line_c.contains(F.col("_lit"))).withColumn("_found", tried_match(line_c, F.col("_regex")))
+        hits = tried.filter(F.col("_found") == "true")
+        if failed:
+            lost = tried.filter(F.col("_found").isNull())
+            hits = hits.withColumn(failed, F.lit(False)).unionByName(
+                lost.withColumn("rule_id", F.lit(None).cast("int")).withColumn(failed, F.lit(True))
+            )
+        out = out.unionByName(hits.drop("_regex", "_lit", "_found"))
     return out
 
 
@@ -129,14 +161,16 @@ def hit_lists(lines: DataFrame, rules: DataFrame, key: str | list[str] = "line_i
               extra: list[str] | None = None, **kwargs) -> DataFrame:
     """One row per line key with the ascending distinct matching ``ids`` array.
 
-    Lines without a hit get an empty array. The grouping shuffles only
-    (key, rule_id) pairs, never the text; copies of a line collapse here.
+    Lines without a hit get an empty array, and so does a line on which a rule
+    fails. The grouping shuffles only (key, rule_id) pairs, never the text; copies of
+    a line collapse here.
     """
     keys = [key] if isinstance(key, str) else list(key)
     extra = extra or []
-    joined = join_rules(lines, rules, how="left", **kwargs)
+    joined = join_rules(lines, rules, how="left", failed="_failed", **kwargs)
+    found = F.array_sort(F.collect_set("rule_id"))
     grouped = joined.groupBy(*keys).agg(
-        F.array_sort(F.collect_set("rule_id")).alias("ids"),
+        F.when(~F.max("_failed"), found).otherwise(F.array().cast("array<int>")).alias("ids"),
         *[F.first(c).alias(c) for c in extra],
     )
     return grouped
@@ -181,9 +215,10 @@ def event_ends(line: Column, regex: Column, lookbehind: Column, short_repeat: in
     if floor is not None:
         bound = F.greatest(bound, floor)
     bounded = F.regexp_replace(lookbehind, LENGTH_MARK, bound.cast("string"))
-    # Java measures a look-behind in UTF-16 units unless the pattern holds a character
-    # beyond U+FFFF; one repeated zero times makes it count characters.
-    pieces = F.split(line, F.concat(F.lit("(?<=(?:\U0001F600){0}"), bounded, F.lit(")")), -1)
+    # Java measures a look-behind in UTF-16 units unless the pattern holds a character beyond
+    # U+FFFF; one repeated zero times makes it count characters, which takes far longer.
+    mark = F.when(F.regexp_like(line, F.lit("[\\x{10000}-\\x{10FFFF}]")), F.lit("(?:\U0001F600){0}")).otherwise(F.lit(""))
+    pieces = F.split(line, F.concat(F.lit("(?<="), mark, bounded, F.lit(")")), -1)
     lengths = F.transform(F.slice(pieces, 1, F.size(pieces) - 1), lambda s: F.length(s))
     by_split = _running_sums(lengths)
 

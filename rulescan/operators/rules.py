@@ -312,7 +312,8 @@ def prepared_rules(
     ``match_events`` splits lines with (null when Java cannot hold it in a
     look-behind), ``matches_empty``, and, with the basic dialect or 'syntax'
     checks, ``repeated_group``: the text of a rule that ``join_rules`` must keep
-    away from Java's engine (``is_unsafe``), null for all others.
+    away from Java's engine (``is_unsafe``), null for all others. ``may_fail`` marks
+    rules that repeat a group at all, which ``join_rules`` tries line by line.
     """
     df = rule_lines.filter(F.col("rule_set") == rule_set)
     raw = F.col("pattern")
@@ -377,7 +378,7 @@ def prepared_rules(
             "repeated_group", F.when(_unsafe_udf(source), F.concat(F.lit(PLAIN_FLAG_PREFIX[flags]), body))
         )
         columns.append("repeated_group")
-    accepted = rules.filter(F.col("reason").isNull()).select(*columns)
+    accepted = rules.filter(F.col("reason").isNull()).select(*columns, F.col("regex").rlike(r"\)[*+{]").alias("may_fail"))
     rejected = rules.filter(F.col("reason").isNotNull()).select("rule_id", "pattern", "reason")
     if on_bad_rule == "fail":
         bad = rejected.limit(5).collect()

@@ -185,3 +185,18 @@ def test_case_insensitive_rules(spark, tables):
     folder = tables.text_lines(lines).rule_lines(["(?i)error", "(?i)login", "(?i)key"]).folder
     assert rows_of(q.match_pairs(spark, folder)) == [(0, 0), (2, 0), (3, 1), (4, 0)]
     assert rows_of(q.match_pairs(spark, folder)) == rows_of(q.match_pairs(spark, folder, rule_set="watch_64"))
+
+
+def test_a_line_on_which_a_rule_fails_is_empty_and_the_rest_goes_on(spark, tables):
+    """Java's engine recurses for each round of rule 1, which no stack holds on the second line."""
+    lines = ["xaay", "x" + "a" * 400_000 + "y", "xy", None, "aab"]
+    tables.text_lines(lines).rule_lines(["x", r"(\X)+y", "b$"])
+    found = {r.line_id: r.ids for r in q.keep_unmatched(spark, tables.folder).collect()}
+    assert found == {0: [0, 1], 1: [], 2: [0, 1], 3: [], 4: [2]}
+    assert rows_of(q.match_pairs(spark, tables.folder)) == [(0, 0), (0, 1), (1, 0), (2, 0), (2, 1), (4, 2)]
+
+
+def test_match_pairs_writes_the_refused_rules(spark, tables, tmp_path):
+    tables.text_lines(["ab"]).rule_lines(["a", "", "("])
+    assert rows_of(q.match_pairs(spark, tables.folder, out=f"{tmp_path}/run")) == [(0, 0)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/run/rejected_rules"), "rule_id", "reason") == [(1, "empty"), (2, "bad_pattern")]
