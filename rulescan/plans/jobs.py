@@ -36,7 +36,8 @@ from rulescan.sources.lines import (
     file_line_counts,
     file_lines,
     lines_from_column,
-    lines_from_paths,
+    numbered_in_file,
+    placed_lines_from_paths,
     rule_lines_from_path,
     with_line_id,
 )
@@ -99,7 +100,7 @@ def _finish(spark: SparkSession, run: RunResult, elapsed_s: float, text_col: str
     totals = result.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(matches), F.lit(0)).alias("m")).first()
     threads = threads or spark.sparkContext.defaultParallelism
     row = _metrics_row(spark, totals.n, n_bytes, totals.m, elapsed_s, label, threads)
-    append_csv_rows(row, metrics_folder or run.metrics)
+    append_csv_rows(row, metrics_folder or run.metrics, run.folder)
     return result
 
 
@@ -280,19 +281,20 @@ def scan_paths(spark: SparkSession, text_paths: str | list[str], rule_path: str,
     without the extension. Files that share this name are one dataset: their lines are
     numbered on from file to file, in path order. Under ``out`` go the id text of each dataset in line
     order (``text/dataset=...``), the refused rules and one metrics row for each
-    dataset. The time of the run is shared out by the bytes of the datasets.
+    dataset. A rule file without lines has no rules, so nothing is hit. The time of the run is shared out by the bytes of the datasets.
     """
-    (rule_set,) = rule_lines_from_path(spark, rule_path).select("rule_set").first()
-    rules, rejected = prepared_rules(rule_lines_from_path(spark, rule_path), rule_set, pattern_cut="cr_nul")
+    rule_lines = rule_lines_from_path(spark, rule_path)
+    first = rule_lines.select("rule_set").first()
+    rules, rejected = prepared_rules(rule_lines, first.rule_set if first else "", pattern_cut="cr_nul")
     cleaned = cut_at(apply_newline_policy(F.col("line"), "cut_at_cr"), NUL)
-    lines = lines_from_paths(spark, text_paths).select(
-        "path", "line_no", cleaned.alias("line"), F.octet_length("line").alias("n_bytes")
-    )
-    per_line = hit_lists(lines, rules.cache(), key=["path", "line_no"], extra=["n_bytes"], spread_input=False)
+    place = ["path", "split", "row"]
+    lines = placed_lines_from_paths(spark, text_paths).select(*place, cleaned.alias("line"), F.octet_length("line").alias("n_bytes"))
+    per_line = hit_lists(lines, rules.cache(), key=place, extra=["n_bytes"], spread_input=False)
     run = RunResult(out or new_folder(spark, "path_scan"))
     elapsed = _timed_write(per_line.withColumn("n", F.size("ids")).withColumn("ids", ids_csv(F.col("ids"))), run.matched)
     rejected.write.parquet(run.rejected)
-    matched = spark.read.parquet(run.matched)
+    # Only now, without the text, do lines get their numbers.
+    matched = numbered_in_file(spark.read.parquet(run.matched))
     files = matched.groupBy("path").agg((F.max("line_no") + 1).alias("n_lines")).withColumn("dataset", dataset_label(F.col("path")))
     files = exclusive_running_sum(files, ["dataset"], ["path"], weight=F.col("n_lines"), out="first_line")
     line_no = (F.col("first_line") + F.col("line_no")).alias("line_no")
@@ -310,7 +312,7 @@ def scan_paths(spark: SparkSession, text_paths: str | list[str], rule_path: str,
         (F.col("n_bytes") / MIB / seconds).alias("throughput_mbytes_per_sec"),
         (F.col("n_pairs") / seconds).alias("throughput_match_per_sec"),
         (1000.0 * seconds / F.col("n_lines")).alias("latency_ms"),
-    ), run.metrics)
+    ), run.metrics, run.folder)
     return result.select("dataset", "line_no", "ids")
 
 
@@ -472,9 +474,10 @@ def write_counts_text(spark: SparkSession, folder: str, rule_set: str = DEFAULT_
 
 def append_metrics(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RULE_SET,
                    matcher_name: str | None = None, threads: int = 1, elapsed_s: float = 1.0,
-                   metrics_folder: str | None = None) -> DataFrame:
+                   metrics_folder: str | None = None, run_id: str | None = None) -> DataFrame:
     """Append one metrics row per dataset of a run to a CSV folder (header only
-    when the folder is new) and return the folder read back."""
+    when the folder is new) and return the folder read back. A run with a
+    ``run_id`` is appended once, however often it is repeated."""
     from rulescan.plans.queries import run_rates, run_totals
 
     if not elapsed_s > 0:
@@ -486,7 +489,7 @@ def append_metrics(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RUL
         "lines_per_sec", "mbytes_per_sec", "match_per_sec", "latency_ms",
     )
     path = metrics_folder or new_folder(spark, "metrics")
-    append_csv_rows(rows, path)
+    append_csv_rows(rows, path, run_id)
     schema = rows.schema
     return read_csv_rows(spark, path, schema)
 

@@ -26,6 +26,7 @@ from rulescan.plans.common import (
     standard_rules,
     tables,
 )
+from rulescan.session import new_folder
 from rulescan.sources.lines import (
     dataset_label as label_of,
     file_lines,
@@ -38,9 +39,13 @@ MIB = 1048576.0
 
 # ---------------------------------------------------------------- matching
 
-def match_pairs(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RULE_SET) -> DataFrame:
-    """Every distinct (line_id, rule_id) where the rule matches somewhere in the line."""
-    rules, _ = standard_rules(spark, folder, rule_set)
+def match_pairs(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RULE_SET, out: str | None = None) -> DataFrame:
+    """Every distinct (line_id, rule_id) where the rule matches somewhere in the line.
+
+    The refused rules are written with their reason to ``rejected_rules`` under ``out``.
+    """
+    rules, rejected = standard_rules(spark, folder, rule_set)
+    rejected.write.parquet(f"{out or new_folder(spark, 'match_pairs')}/rejected_rules")
     lines = standard_lines(spark, folder)
     return join_rules(lines, rules).select("line_id", "rule_id").distinct()
 

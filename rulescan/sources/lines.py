@@ -150,25 +150,31 @@ def dataset_label(path: Column) -> Column:
     return F.regexp_replace(base, r"\.[^.]*$", "")
 
 
-def lines_from_paths(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Lines of text files of any size as (path, line_no, line), each file read in many splits.
+def placed_lines_from_paths(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Lines of text files of any size as (path, split, row, line), each file read in many splits.
 
-    Only LF ends a line. ``line_no`` is the 0-based position in the file however it
-    is split: a split's lines are consecutive, so the sizes of the splits before it
-    are all that must be known. Invalid UTF-8 reads as U+FFFD.
+    Only LF ends a line. ``row`` rises by one from line to line of a split, so
+    ``numbered_in_file`` can number the lines later, without the text. Invalid UTF-8
+    reads as U+FFFD.
     """
-    raw = spark.read.option("lineSep", "\n").text(paths).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_row"), F.col("value").alias("line"),
-    )
-    splits = raw.groupBy("path", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    splits = exclusive_running_sum(splits, ["path"], ["_split"], weight=F.col("_n"), out="_before")
-    line_no = F.col("_row") - F.col("_first") + F.col("_before")
-    return raw.join(splits, ["path", "_split"]).select(
-        "path", line_no.alias("line_no"), F.make_valid_utf8("line").alias("line")
+    return spark.read.option("lineSep", "\n").text(paths).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row"), F.make_valid_utf8("value").alias("line"),
     )
 
 
+def numbered_in_file(placed: DataFrame) -> DataFrame:
+    """Replace ``split`` and ``row`` by ``line_no``, the 0-based position in the file however it was split.
+
+    A split's lines are consecutive, so the sizes of the splits before it are all that must
+    be known. ``placed`` holds every line once and must give the same rows when read again.
+    """
+    splits = placed.groupBy("path", "split").agg(F.min("row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    splits = exclusive_running_sum(splits, ["path"], ["split"], weight=F.col("_n"), out="_before")
+    line_no = F.col("row") - F.col("_first") + F.col("_before")
+    return placed.join(splits, ["path", "split"]).withColumn("line_no", line_no).drop("split", "row", "_first", "_n", "_before")
+
+
 def rule_lines_from_path(spark: SparkSession, path: str) -> DataFrame:
     """A rule file on disk as ``rule_lines`` rows; the rule set is named after the file."""
     whole = spark.read.text(path, wholetext=True).select(

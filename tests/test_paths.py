@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from rulescan.plans import jobs
-from rulescan.sources.lines import lines_from_paths
+from rulescan.sinks.files import append_csv_rows, read_csv_rows
+from rulescan.sources.lines import numbered_in_file, placed_lines_from_paths
 from tests.conftest import rows_of
 
 
@@ -17,7 +18,7 @@ def test_line_numbers_do_not_depend_on_the_splits(spark, tmp_path):
     for size in (before, "10000"):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
         try:
-            found = lines_from_paths(spark, str(tmp_path))
+            found = numbered_in_file(placed_lines_from_paths(spark, str(tmp_path)))
             assert sorted((r.path.rsplit("/", 1)[1], r.line_no, r.line) for r in found.collect()) == expected
         finally:
             spark.conf.set("spark.sql.files.maxPartitionBytes", before)
@@ -49,3 +50,18 @@ def test_files_of_one_name_keep_all_their_lines(spark, tmp_path):
     assert rows_of(found) == [*(("app.log", i, x) for i, x in enumerate(ids)), ("db", 0, "1")]
     assert [r.value for r in spark.read.text(f"{out}/text/dataset=app.log").collect()] == ids
     assert spark.read.option("header", True).csv(f"{out}/metrics").count() == 2
+
+
+def test_empty_rule_file_hits_nothing(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "web.txt").write_text("a\nb\n")
+    (tmp_path / "rules.txt").write_text("")
+    assert rows_of(jobs.scan_paths(spark, f"{tmp_path}/in", f"{tmp_path}/rules.txt")) == [("web", 0, ""), ("web", 1, "")]
+
+
+def test_a_repeated_run_leaves_its_metrics_once(spark, tmp_path):
+    rows = spark.createDataFrame([("made_up", 1.0)], "matcher_name string, value double")
+    for run_id in ("one", "two", "one", "two"):
+        append_csv_rows(rows, f"{tmp_path}/metrics", run_id)
+    assert rows_of(read_csv_rows(spark, f"{tmp_path}/metrics", rows.schema)) == [("made_up", 1.0)] * 2
+    assert sorted(p.name[:4] for p in (tmp_path / "metrics").iterdir() if p.name[0] != ".") == ["run-", "run-"]
