@@ -137,9 +137,12 @@ def join_rules(
     if failed:
         out = out.withColumn(failed, F.lit(False))
     if risky is not None:
-        # A try can't stand in the join's condition, so the join tests the literal alone.
-        risky = risky.select("rule_id", F.col("regex").alias("_regex"), F.col("lit").alias("_lit"))
-        tried = lines.join(F.broadcast(risky), line_c.contains(F.col("_lit"))).withColumn("_found", tried_match(line_c, F.col("_regex")))
+        # A try can't stand in the join's condition, so the join tests the literals alone.
+        ci = (F.col("lit_ci") if has_ci else F.lit("")).alias("_lit_ci")
+        risky = risky.select("rule_id", F.col("regex").alias("_regex"), F.col("lit").alias("_lit"), ci)
+        guard = line_c.contains(F.col("_lit")) & F.col("_lower").contains(F.col("_lit_ci"))
+        tried = lines.withColumn("_lower", F.lower(line_c)).join(F.broadcast(risky), guard)
+        tried = tried.withColumn("_found", tried_match(line_c, F.col("_regex"))).drop("_lower", "_lit_ci")
         hits = tried.filter(F.col("_found") == "true")
         if failed:
             lost = tried.filter(F.col("_found").isNull())
