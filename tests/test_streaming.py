@@ -72,3 +72,14 @@ def test_a_continuous_run_is_read_while_it_runs_and_stopped(spark, tables):
         assert dict(rows_of(hit_lists_table(spark, f"{run}/output"), "line_id", "ids")) == dict(rows_of(q.ids_to_csv(spark, folder)))
     finally:
         query.stop()
+
+
+def test_a_line_delivered_again_replaces_its_row(spark, tables):
+    folder = tables.text_lines(_lines(30)).rule_lines(RULES).folder
+    source = f"{tempfile.mkdtemp(prefix='stream-src-')}/lines"
+    run = f"{tempfile.mkdtemp(prefix='stream-run-')}/job"
+    _deliver(spark, [(1, "ds1", "a"), (2, "ds1", "x"), (None, "ds1", "a")], source, 0)
+    stream_hit_lists(spark, folder, source=source, run_folder=run)
+    _deliver(spark, [(1, "ds1", "7"), (3, "ds2", None)], source, 1)
+    out = stream_hit_lists(spark, folder, source=source, run_folder=run)
+    assert {r.line_id: r.ids for r in out.collect()} == {None: "0", 1: "2", 2: "", 3: ""}
