@@ -5,16 +5,17 @@ Each matcher profile differs only in how lines and rules are read and what a
 hit is; the plan is the same. Lines are matched under their (file_id,
 line_no) key and grouped on narrow key rows. That per-line result is written
 first: the write is the timed match stage, and the only time the contents are
-read. Each line then gets its dense ``line_id`` from the stored rows, and the
-ordered text file and the metrics row are derived from the table with ids.
+read. The run's totals are observed on that write. Each line then gets its dense ``line_id``
+from the stored rows, and the ordered text file is derived from the table with ids.
 """
 
 from __future__ import annotations
 
 import time
+from typing import NamedTuple
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rulescan.functions.columns import NUL, apply_newline_policy, cut_at, ids_csv
@@ -70,36 +71,45 @@ def _fail_on_empty(files: DataFrame) -> None:
         raise RuleError("no input lines")
 
 
-def _timed_write(df: DataFrame, path: str) -> float:
+class Measured(NamedTuple):
+    """What a match stage took and gave."""
+
+    elapsed_s: float
+    n_lines: int
+    n_matches: int
+
+
+def _timed_write(df: DataFrame, path: str, matches: Column) -> Measured:
+    """Write ``df``, a row for each line, and sum ``matches`` over it in the same pass."""
+    totals = Observation()
+    observed = df.observe(totals, F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(matches), F.lit(0)).alias("m"))
     start = time.monotonic()
-    df.write.mode("errorifexists").parquet(path)
-    return time.monotonic() - start
+    observed.write.mode("errorifexists").parquet(path)
+    return Measured(time.monotonic() - start, totals.get["n"], totals.get["m"])
 
 
-def _metrics_row(spark: SparkSession, n_lines: int, n_bytes: int, n_matches: int, elapsed_s: float,
-                 label: str | None, threads: int) -> DataFrame:
-    e = max(elapsed_s, 1e-9)
+def _metrics_row(spark: SparkSession, measured: Measured, n_bytes: int, label: str | None, threads: int) -> DataFrame:
+    e = max(measured.elapsed_s, 1e-9)
     values = [
-        n_lines / e,
+        measured.n_lines / e,
         n_bytes / MIB / e,
-        n_matches / e,
-        (1000.0 * e / n_lines) if n_lines else float("inf"),
+        measured.n_matches / e,
+        (1000.0 * e / measured.n_lines) if measured.n_lines else float("inf"),
     ]
     head = label if label is not None else threads
     return spark.createDataFrame([(head, *values)], metric_schema(label is not None))
 
 
-def _finish(spark: SparkSession, run: RunResult, elapsed_s: float, text_col: str, n_bytes: int,
-            matches: F.Column, label: str | None, threads: int | None, rejected: DataFrame | None,
+def _finish(spark: SparkSession, run: RunResult, measured: Measured, text_col: str, n_bytes: int,
+            label: str | None, threads: int | None, rejected: DataFrame | None,
             metrics_folder: str | None) -> DataFrame:
-    """Ordered text, rejected rules and one metrics row from the written result."""
+    """Ordered text, rejected rules and one metrics row of a run whose result is written."""
     result = spark.read.parquet(run.table)
     write_ordered_text(result, "line_id", text_col, run.text)
     if rejected is not None:
         rejected.write.mode("errorifexists").parquet(run.rejected)
-    totals = result.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(matches), F.lit(0)).alias("m")).first()
     threads = threads or spark.sparkContext.defaultParallelism
-    row = _metrics_row(spark, totals.n, n_bytes, totals.m, elapsed_s, label, threads)
+    row = _metrics_row(spark, measured, n_bytes, label, threads)
     append_csv_rows(row, metrics_folder or run.metrics, run.folder)
     return result
 
@@ -109,12 +119,17 @@ def read_metrics(spark: SparkSession, folder: str, label: bool) -> DataFrame:
     return read_csv_rows(spark, folder, metric_schema(label))
 
 
-def _write_matched(per_line: DataFrame, files: DataFrame, run: RunResult) -> float:
-    """Match and store the per-line rows, then store them with their line ids; the seconds of the match."""
-    elapsed = _timed_write(per_line, run.matched)
+def _write_matched(per_line: DataFrame, files: DataFrame, run: RunResult, matches: Column) -> Measured:
+    """Match and store the per-line rows, then store them with their line ids."""
+    measured = _timed_write(per_line, run.matched, matches)
     matched = per_line.sparkSession.read.parquet(run.matched)
     with_line_id(matched, files).select("line_id", *matched.drop(*KEY).columns).write.parquet(run.table)
-    return elapsed
+    return measured
+
+
+def _ids_in(text: str) -> Column:
+    """How many ids a column of comma-joined ids holds."""
+    return F.when(F.col(text) == "", 0).otherwise(F.size(F.split(text, ",")))
 
 
 # ------------------------------------------------------------------ CPU mode
@@ -148,10 +163,9 @@ def cpu_scan_job(spark: SparkSession, folder: str, dataset: str = DEFAULT_DATASE
     )
     run = RunResult(out or new_folder(spark, "cpu_scan"))
     ids = ids_csv(F.transform("events", lambda e: e["rule_id"]))
-    elapsed = _write_matched(per_line.select(*KEY, ids.alias("ids")), files, run)
+    measured = _write_matched(per_line.select(*KEY, ids.alias("ids")), files, run, _ids_in("ids"))
     n_bytes = files.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
-    n_events = F.when(F.col("ids") == "", 0).otherwise(F.size(F.split("ids", ",")))
-    return _finish(spark, run, elapsed, "ids", n_bytes, n_events, None, threads, rejected, metrics_folder)
+    return _finish(spark, run, measured, "ids", n_bytes, None, threads, rejected, metrics_folder)
 
 
 # ------------------------------------------------------------------ GPU mode
@@ -173,10 +187,9 @@ def gpu_scan_job(spark: SparkSession, folder: str, dataset: str = DEFAULT_DATASE
     lines = balanced_file_lines(file_lines(files, newline="cut_at_cr", cut_nul=True), files)
     per_line = hit_lists(lines, rules, key=KEY, spread_input=False)
     run = RunResult(out or new_folder(spark, "gpu_scan"))
-    elapsed = _write_matched(per_line.select(*KEY, ids_csv(F.col("ids")).alias("ids")), files, run)
+    measured = _write_matched(per_line.select(*KEY, ids_csv(F.col("ids")).alias("ids")), files, run, _ids_in("ids"))
     n_bytes = files.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
-    n_pairs = F.when(F.col("ids") == "", 0).otherwise(F.size(F.split("ids", ",")))
-    return _finish(spark, run, elapsed, "ids", n_bytes, n_pairs, matcher_name, None,
+    return _finish(spark, run, measured, "ids", n_bytes, matcher_name, None,
                    rejected.select("rule_id", "pattern", "reason"), metrics_folder)
 
 
@@ -209,14 +222,13 @@ def standalone_scan_job(spark: SparkSession, folder: str, dataset: str = DEFAULT
     pieces = pieces.withColumn("n_bytes", F.length("line"))
     per_piece = hit_lists(pieces, rules, key=[*KEY, "piece"], extra=["path", "dataset", "n_bytes"], spread_input=False)
     run = RunResult(out or new_folder(spark, "standalone_scan"))
-    elapsed = _timed_write(per_piece.withColumn("ids", ids_csv(F.col("ids"))), run.matched)
+    measured = _timed_write(per_piece.withColumn("ids", ids_csv(F.col("ids"))), run.matched, _ids_in("ids"))
     # Pieces renumber the lines, so ids come from ranking the narrow result rows.
     matched = spark.read.parquet(run.matched)
     ranked = exclusive_running_sum(matched, ["dataset"], ["path", "file_id", "line_no", "piece"], out="line_id")
     ranked.select("line_id", "ids").write.parquet(run.table)
     n_bytes = matched.agg(F.coalesce(F.sum("n_bytes"), F.lit(0))).first()[0]
-    n_pairs = F.when(F.col("ids") == "", 0).otherwise(F.size(F.split("ids", ",")))
-    return _finish(spark, run, elapsed, "ids", n_bytes, n_pairs, None, threads, None, metrics_folder)
+    return _finish(spark, run, measured, "ids", n_bytes, None, threads, None, metrics_folder)
 
 
 # ------------------------------------------------------------- count runs
@@ -241,7 +253,7 @@ def basic_count_job(spark: SparkSession, folder: str, dataset: str = DEFAULT_DAT
     lines = file_lines(files, newline="keep_cr", unit="byte").withColumn("line", F.substring("line", 1, max_bytes))
     per_line = hit_lists(balanced_file_lines(lines, files), rules, key=KEY, spread_input=False)
     run = RunResult(out or new_folder(spark, "basic_count"))
-    _write_matched(per_line.select(*KEY, F.size("ids").cast("long").alias("n_rules")), files, run)
+    _write_matched(per_line.select(*KEY, F.size("ids").cast("long").alias("n_rules")), files, run, F.col("n_rules"))
     out_df = spark.read.parquet(run.table)
     write_ordered_text(out_df, "line_id", "n_rules", run.text)
     return out_df
@@ -266,7 +278,7 @@ def column_count_job(spark: SparkSession, folder: str, dataset: str = DEFAULT_DA
     lines = balanced_file_lines(file_lines(files, newline="keep_cr"), files)
     per_line = hit_lists(lines, rules, key=KEY, spread_input=False)
     run = RunResult(out or new_folder(spark, "column_count"))
-    _write_matched(per_line.select(*KEY, F.size("ids").cast("long").alias("n_rules")), files, run)
+    _write_matched(per_line.select(*KEY, F.size("ids").cast("long").alias("n_rules")), files, run, F.col("n_rules"))
     out_df = spark.read.parquet(run.table)
     write_ordered_text(out_df, "line_id", "n_rules", run.text)
     return out_df
@@ -291,7 +303,7 @@ def scan_paths(spark: SparkSession, text_paths: str | list[str], rule_path: str,
     lines = placed_lines_from_paths(spark, text_paths).select(*place, cleaned.alias("line"), F.octet_length("line").alias("n_bytes"))
     per_line = hit_lists(lines, rules.cache(), key=place, extra=["n_bytes"], spread_input=False)
     run = RunResult(out or new_folder(spark, "path_scan"))
-    elapsed = _timed_write(per_line.withColumn("n", F.size("ids")).withColumn("ids", ids_csv(F.col("ids"))), run.matched)
+    elapsed = _timed_write(per_line.withColumn("n", F.size("ids")).withColumn("ids", ids_csv(F.col("ids"))), run.matched, F.col("n")).elapsed_s
     rejected.write.parquet(run.rejected)
     # Only now, without the text, do lines get their numbers.
     matched = numbered_in_file(spark.read.parquet(run.matched))
@@ -356,37 +368,37 @@ def multi_dataset_job(spark: SparkSession, folder: str, rule_set: str = DEFAULT_
     )
 
 
-def _match_stage(lines: DataFrame, rules: DataFrame) -> tuple[float, int]:
-    """Time the match of ``lines`` (already read) against ``rules``: hit pairs
-    counted by a no-op sink, so nothing is written."""
-    obs_pairs = join_rules(lines, rules).select("line_id", "rule_id")
-    start = time.monotonic()
-    n = obs_pairs.count()
-    return time.monotonic() - start, n
-
-
 def elapsed(spark: SparkSession, folder: str, rule_set: str = DEFAULT_RULE_SET,
             dataset: str | None = None) -> DataFrame:
     """Wall time of the match stage alone: reading, rule preparation and writing
     excluded.
 
-    Rules are prepared and cached first. The lines are then scanned twice, once
-    on their own and once with the match; the match stage is the difference,
-    so no input has to be held in memory, at any size.
+    The lines are read once and dealt out to the tasks, which ends the reading. Every line then notes
+    the time at which its match begins, and every result row the time at which it is there;
+    ``elapsed_s`` lies between the first and the last of them, by the clocks of the executors.
+    ``read_and_match_s`` is the time of the whole action and ``read_s`` the rest of it.
+    Nothing is written or held in memory.
     """
     rules, _ = standard_rules(spark, folder, rule_set)
     n_rules = rules.count()
     (text_lines,) = tables(spark, folder, "text_lines")
     if dataset is not None:
         text_lines = text_lines.filter(F.col("dataset") == dataset)
-    lines = text_lines.select("line_id", "line")
+    lines = text_lines.filter("line is not null").select("line_id", "line")
+    now = F.expr("cast(reflect('java.lang.System', 'currentTimeMillis') as long)")
+    parts = max(lines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    dealt = lines.repartition(parts).withColumn("begun", now)
+    results = join_rules(dealt, rules, how="left", spread_input=False).withColumn("done", now)
+    seen = Observation()
+    results = results.observe(
+        seen, F.count("rule_id").alias("n_pairs"), F.min("begun").alias("first"), F.max("done").alias("last")
+    )
     start = time.monotonic()
-    n_rows = lines.filter(F.length("line") >= 0).count()
-    read_s = time.monotonic() - start
-    total_s, n_pairs = _match_stage(lines, rules)
-    match_s = max(total_s - read_s, 0.0)
+    results.write.format("noop").mode("overwrite").save()
+    total_s = time.monotonic() - start
+    match_s = (seen.get["last"] - seen.get["first"]) / 1000 if seen.get["last"] else 0.0
     return spark.createDataFrame(
-        [(rule_set, dataset, n_rows, n_rules, n_pairs, read_s, total_s, match_s)],
+        [(rule_set, dataset, lines.count(), n_rules, seen.get["n_pairs"], total_s - match_s, total_s, match_s)],
         "rule_set string, dataset string, n_rows long, n_rules long, n_pair_rows long, "
         "read_s double, read_and_match_s double, elapsed_s double",
     )
