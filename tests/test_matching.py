@@ -200,3 +200,18 @@ def test_match_pairs_writes_the_refused_rules(spark, tables, tmp_path):
     tables.text_lines(["ab"]).rule_lines(["a", "", "("])
     assert rows_of(q.match_pairs(spark, tables.folder, out=f"{tmp_path}/run")) == [(0, 0)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/run/rejected_rules"), "rule_id", "reason") == [(1, "empty"), (2, "bad_pattern")]
+
+
+def test_rules_that_meet_many_lines_match_as_in_java(spark, tables):
+    # Made-up lines, each in many copies, so that rules are searched in whole batches of lines.
+    lines = ["lo ends", "loé", "the lo", "LO key=1", "Key", "key", "a\x0bb", "a\nb", "über x9", "x\r", "", None, "lo" * 900 + "é"]
+    rules = [r"lo\b", r"\blo", r"(?i)key", r"(?i)lo\s*k", r"a\sb", r"a.b", r"^b", r"a$", r"über\s\w\d", r"x$", r"[^ ]+é",
+             r"lo (ends|key)", r"l{1,2}o++", r"é$", "", r"x?", r"(?:lo){3}[a-zé]", r"\Qlo e\E", r"LO key=\d", r"10\.\d+ .*/search"]
+    tables.text_lines(lines * 40).rule_lines(rules)
+    text = spark.read.parquet(f"{tables.folder}/text_lines.parquet")
+    flags = text.select("line_id", *[F.col("line").rlike("(?d)" + p).alias(str(i)) for i, p in enumerate(rules)])
+    expected = sorted((r.line_id, i) for r in flags.collect() for i, p in enumerate(rules) if p and r[i + 1])
+    assert rows_of(q.match_pairs(spark, tables.folder)) == expected
+    lists = rows_of(q.keep_unmatched(spark, tables.folder).select("line_id", "n_rules"))
+    counts = [sum(1 for line, _ in expected if line == i) for i in range(len(lines) * 40)]
+    assert lists == list(enumerate(counts))
