@@ -10,6 +10,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from rulescan.operators.gram_join import filed_rules
 from rulescan.plans import queries as q, rule_reports as reports
 from tests.conftest import T0, rows_of
 
@@ -83,3 +84,8 @@ def test_modes_differ_on_characters_of_several_bytes_only(spark, tables):
     assert found == [(0, 1, 2, 0), (1, 1, 0, 0), (2, 2, 0, 0), (3, 0, 0, 0)]
     lines = spark.read.parquet(f"{out}/differing_lines")
     assert rows_of(lines, "line_no", "only_bytes", "only_chars") == [(0, [0], []), (2, [0], [])]
+
+
+def test_rules_that_share_their_longest_text_are_filed_apart(spark):
+    rules = spark.createDataFrame([(i, rf"(?d)\b10\.7\.{i}\.\d+ .*/api/v1/items") for i in range(100, 130)], "rule_id int, regex string")
+    assert filed_rules(rules).select("_piece").distinct().count() == 30
