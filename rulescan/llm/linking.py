@@ -22,7 +22,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rulescan.llm.components import connected_components
@@ -30,6 +30,8 @@ from rulescan.llm.storage import stored
 from rulescan.llm.words import hash_words, mix, text_bytes
 
 BLOCK_DOCS = 400
+# Size of the bitmap that tells which rows may find a partner in a join: 8 MB, whatever the number of rows.
+MEETING_BITS = 1 << 26
 
 # Most bits in which the sketches of a similar pair may differ, by the size of the one set and the sizes of others.
 MostFlipped = Callable[[int, np.ndarray], np.ndarray | int]
@@ -168,6 +170,25 @@ def _linker(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     return link
 
 
+def rows_that_may_meet(rows: DataFrame, column: str, others: DataFrame, other_column: str) -> DataFrame:
+    """All ``rows`` whose ``column`` is found in ``other_column`` of ``others``, and few more.
+
+    A join that follows then shuffles only these. The values of ``others`` set bits of one bitmap of
+    fixed size that every task gets, so ``rows`` stay where they are.
+    """
+
+    def spot(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(MEETING_BITS)) + 1
+
+    bitmap = others.groupBy(F.bitmap_bucket_number(spot(other_column)).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(spot(other_column))).alias("_bits")
+    )
+    at = F.bitmap_bit_position(spot(column)).cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(at, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    met = rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(spot(column)) == F.col("_bucket"))
+    return met.where(F.getbit(byte, at % 8) == 1).select(*rows.columns)
+
+
 def linked_documents(docs: DataFrame, signed: DataFrame, words: int, percent: int, most_flipped: MostFlipped) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` of every row of ``signed``.
 
@@ -199,15 +220,19 @@ def linked_documents(docs: DataFrame, signed: DataFrame, words: int, percent: in
 def _links(docs: DataFrame, classes: DataFrame, words: int, percent: int, most_flipped: MostFlipped) -> DataFrame:
     """Links ``(a, b)`` that connect the classes whose shingle sets are similar enough."""
     keyed = classes.select("class", F.explode("keys").alias("key"))
-    hubs = keyed.groupBy("key").agg(F.min("class").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    shared = keyed.groupBy("key").agg(F.min("class").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    hubs = stored(shared.select("key", "hub"), "hubs")
+    # Most keys belong to one class alone, and most texts have no promising partner: neither need to travel.
+    keyed = rows_that_may_meet(keyed, "key", hubs, "key")
     members = stored(keyed.join(hubs, "key").select("hub", "class").distinct(), "members")
     sketches = classes.select("class", "n_shingles", "sketch")
 
     def compared(cells: DataFrame) -> DataFrame:
         chosen = cells.join(sketches, "class").select("hub", "i", "j", "class", "n_shingles", "sketch").groupBy("hub", "i", "j")
         chosen = chosen.applyInArrow(_promising(percent, most_flipped), "hub long, i int, j int, class long")
+        chosen = stored(chosen, "promising")
         return (
-            stored(chosen, "promising").join(docs, F.col("class") == F.col("doc_id"))
+            chosen.join(rows_that_may_meet(docs, "doc_id", chosen, "class"), F.col("class") == F.col("doc_id"))
             .select("hub", "i", "j", "class", "text")
             .groupBy("hub", "i", "j")
             .applyInArrow(_linker(words, percent), "a long, b long")

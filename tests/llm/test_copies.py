@@ -15,7 +15,7 @@ from rulescan.llm.components import connected_components
 from rulescan.llm.exact_duplicates import exact_duplicates, without_exact_duplicates
 from rulescan.llm.frequent_lines import LineRuns, line_hashes, without_frequent_lines
 from rulescan.llm.jaccard_join import classes_at, frequent_shingles, jaccard_join
-from rulescan.llm.linking import shingle_sets
+from rulescan.llm.linking import rows_that_may_meet, shingle_sets
 from rulescan.llm.near_duplicates import near_duplicates
 
 SPACE = " \t\n\x0b\x0c\r"
@@ -144,6 +144,13 @@ def test_jaccard_join_takes_odd_rows(odd_docs, no_docs):
     assert jaccard_join(no_docs).count() == 0
 
 
+def test_rows_without_a_partner_are_left_out_before_a_join(spark):
+    rows, others = spark.range(-50_000, 50_000), spark.range(-50_000, 60_000, 100).withColumnRenamed("id", "other")
+    met = [row.id for row in rows_that_may_meet(rows, "id", others, "other").collect()]
+    assert set(range(-50_000, 50_000, 100)) <= set(met)
+    assert len(met) == len(set(met)) < 1_050
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(50)] + [(100, 100 + i) for i in range(30)] + [(7, 7)]
     found = {x.node: x.component for x in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
