@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rulescan.functions.patterns import split_last_repeat
 from rulescan.operators.gram_join import gram_join
-from rulescan.operators.match_ends import ends_from_behind
+from rulescan.operators.match_ends import count_ends, ends_from_behind
 from rulescan.plans import queries as q
 from tests.conftest import rows_of
 
@@ -34,6 +34,16 @@ def test_ends_from_behind_equal_a_trial_of_each_offset(spark):
             assert ends == _ends(rule[4:], line), (line, rule)
 
 
+def test_ends_are_counted_during_the_search(spark):
+    rules = [*RULES, "ab", "that", "a", "(?i)X"]
+    lines_df = spark.createDataFrame([(n, line) for n, line in enumerate(LINES) for _ in range(20)], "n int, line string").coalesce(1)
+    rules_df = spark.createDataFrame([(i, "(?d)" + rule) for i, rule in enumerate(rules)], "rule_id int, regex string")
+    found = gram_join(lines_df, rules_df, count_ends=count_ends).where("_found").select("n", "rule_id", "_n_ends").distinct()
+    expected = [(n, i, len(_ends(rule, line))) for n, line in enumerate(LINES) for i, rule in enumerate(rules)
+                if re.search(f"(?a){rule}" if rule[:2] != "(?" else rule, line) and (line.isascii() or r"\b" not in rule)]
+    assert rows_of(found, "n", "rule_id", "_n_ends") == expected
+
+
 def test_a_long_repeat_at_the_end_of_a_rule_is_read_once(spark, tables):
     folder = tables.text_lines(["that=" + "x" * 200_000 + " y"]).rule_lines([r"that\s*[:=]\s*\S+"]).folder
     ends = q.match_events(spark, folder).agg(F.count("*"), F.min("end_offset"), F.max("end_offset")).first()
